@@ -55,57 +55,59 @@ def local_miles(lat1, lng1, lat2, lng2) -> Column:
     return F.sqrt(north * north + east * east) / METRES_PER_MILE
 
 
-def _vincenty_terms(acc):
-    """Quantities of one Vincenty step for the longitude ``acc.lam`` on the auxiliary sphere."""
-    su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
-    sl, cl = F.sin(acc["lam"]), F.cos(acc["lam"])
-    t1 = cu2 * sl
-    t2 = cu1 * su2 - su1 * cu2 * cl
-    sin_s = F.sqrt(t1 * t1 + t2 * t2)
-    cos_s = su1 * su2 + cu1 * cu2 * cl
-    sigma = F.atan2(sin_s, cos_s)
-    sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sl / sin_s)
-    cos2a = F.lit(1.0) - sin_a * sin_a
-    cos2sm = F.when(cos2a == 0, F.lit(0.0)).otherwise(cos_s - F.lit(2.0) * su1 * su2 / cos2a)
-    return sin_s, cos_s, sigma, sin_a, cos2a, cos2sm
+_PHASES = 5
 
 
 def geodesic_miles_expr(lat1, lng1, lat2, lng2, iterations: int = 12) -> Column:
-    """Geodesic distance on the WGS-84 ellipsoid in miles, as a JVM expression (Vincenty)."""
-    lat1, lng1, lat2, lng2 = map(_col, (lat1, lng1, lat2, lng2))
+    """Geodesic distance on the WGS-84 ellipsoid in miles, as a JVM expression (Vincenty).
+
+    Each Vincenty iteration is split into five small phases over the fields of one
+    struct accumulator, so no sub-expression is repeated and the plan stays compact.
+    """
+    lat1, lng1, lat2, lng2 = (_col(c).cast("double") for c in (lat1, lng1, lat2, lng2))
     f = WGS84_F
     u1 = F.atan(F.lit(1 - f) * F.tan(lat1 * _RAD))
     u2 = F.atan(F.lit(1 - f) * F.tan(lat2 * _RAD))
     big_l = _wrapped_dlng(lng1, lng2)
-    init = F.struct(
-        F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
-        F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
-        big_l.alias("L"), big_l.alias("lam"),
-    )
-
-    def step(acc, _):
-        sin_s, cos_s, sigma, sin_a, cos2a, cos2sm = _vincenty_terms(acc)
-        c = F.lit(f / 16) * cos2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * cos2a))
-        lam = acc["L"] + (F.lit(1.0) - c) * F.lit(f) * sin_a * (
-            sigma + c * sin_s * (cos2sm + c * cos_s * (F.lit(-1.0) + F.lit(2.0) * cos2sm * cos2sm)))
-        return acc.withField("lam", lam)
+    zero = F.lit(0.0)
+    init = F.struct(F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"), F.sin(u2).alias("su2"),
+                    F.cos(u2).alias("cu2"), big_l.alias("L"), big_l.alias("lam"),
+                    zero.alias("sl"), zero.alias("cl"), zero.alias("ss"), zero.alias("cs"),
+                    zero.alias("sg"), zero.alias("sa"), zero.alias("c2a"), zero.alias("c2m"))
+
+    def phase(acc, i):
+        su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
+        p0 = acc.withField("sl", F.sin(acc["lam"])).withField("cl", F.cos(acc["lam"]))
+        t2 = cu1 * su2 - su1 * cu2 * acc["cl"]
+        p1 = (acc.withField("ss", F.sqrt(F.pow(cu2 * acc["sl"], 2) + t2 * t2))
+              .withField("cs", su1 * su2 + cu1 * cu2 * acc["cl"]))
+        p2 = (acc.withField("sg", F.atan2(acc["ss"], acc["cs"]))
+              .withField("sa", F.when(acc["ss"] == 0, zero).otherwise(cu1 * cu2 * acc["sl"] / acc["ss"])))
+        c2a = F.lit(1.0) - acc["sa"] * acc["sa"]
+        p3 = (acc.withField("c2a", c2a)
+              .withField("c2m", F.when(c2a == 0, zero).otherwise(acc["cs"] - F.lit(2.0) * su1 * su2 / c2a)))
+        c = F.lit(f / 16) * acc["c2a"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * acc["c2a"]))
+        lam = acc["L"] + (F.lit(1.0) - c) * F.lit(f) * acc["sa"] * (
+            acc["sg"] + c * acc["ss"] * (acc["c2m"] + c * acc["cs"] * (F.lit(-1.0) + F.lit(2.0) * F.pow(acc["c2m"], 2))))
+        p4 = acc.withField("lam", lam)
+        k = F.pmod(i, F.lit(_PHASES))
+        return (F.when(k == 0, p0).when(k == 1, p1).when(k == 2, p2).when(k == 3, p3).otherwise(p4))
 
     def finish(acc):
-        sin_s, cos_s, sigma, _sin_a, cos2a, cos2sm = _vincenty_terms(acc)
-        u2sq = cos2a * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+        u2sq = acc["c2a"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
         a_coef = F.lit(1.0) + u2sq / 16384 * (
             F.lit(4096.0) + u2sq * (F.lit(-768.0) + u2sq * (F.lit(320.0) - F.lit(175.0) * u2sq)))
         b_coef = u2sq / 1024 * (
             F.lit(256.0) + u2sq * (F.lit(-128.0) + u2sq * (F.lit(74.0) - F.lit(47.0) * u2sq)))
-        d_sigma = b_coef * sin_s * (cos2sm + b_coef / 4 * (
-            cos_s * (F.lit(-1.0) + F.lit(2.0) * cos2sm * cos2sm)
-            - b_coef / 6 * cos2sm * (F.lit(-3.0) + F.lit(4.0) * sin_s * sin_s)
-            * (F.lit(-3.0) + F.lit(4.0) * cos2sm * cos2sm)))
-        metres = F.lit(WGS84_B) * a_coef * (sigma - d_sigma)
-        return F.when(sin_s == 0, F.lit(0.0)).otherwise(metres / METRES_PER_MILE)
-
-    steps = F.array_repeat(F.lit(0), iterations)
-    dist = F.aggregate(steps, init, step, finish)
+        ss, cs, c2m = acc["ss"], acc["cs"], acc["c2m"]
+        d_sigma = b_coef * ss * (c2m + b_coef / 4 * (
+            cs * (F.lit(-1.0) + F.lit(2.0) * c2m * c2m)
+            - b_coef / 6 * c2m * (F.lit(-3.0) + F.lit(4.0) * ss * ss) * (F.lit(-3.0) + F.lit(4.0) * c2m * c2m)))
+        metres = F.lit(WGS84_B) * a_coef * (acc["sg"] - d_sigma)
+        return F.when(ss == 0, F.lit(0.0)).otherwise(metres / METRES_PER_MILE)
+
+    steps = F.sequence(F.lit(0), F.lit(_PHASES * iterations + _PHASES - 2))
+    dist = F.aggregate(steps, init, phase, finish)
     any_null = lat1.isNull() | lng1.isNull() | lat2.isNull() | lng2.isNull()
     return F.when(any_null, F.lit(None).cast("double")).otherwise(dist)
 
@@ -171,12 +173,24 @@ def geodesic_miles(lat1, lng1, lat2, lng2) -> Column:
     return _geodesic_udf()(lat1, lng1, lat2, lng2)
 
 
+def threshold_miles(lat1, lng1, lat2, lng2, thresholds: list[float], band: float = 1e-6) -> Column:
+    """A distance that compares with every threshold exactly as the geodesic does.
+
+    It is ``local_miles`` unless that lies within ``band`` of a threshold, where the
+    exact geodesic is used instead; ``threshold_miles(...) < t`` then equals
+    ``geodesic < t``. Add it as a column once and compare it with each threshold.
+    """
+    approx = local_miles(lat1, lng1, lat2, lng2)
+    near = None
+    for t in thresholds:
+        cond = F.abs(approx - F.lit(float(t))) <= F.lit(band)
+        near = cond if near is None else (near | cond)
+    return F.when(near, geodesic_miles_expr(lat1, lng1, lat2, lng2)).otherwise(approx)
+
+
 def within_miles(lat1, lng1, lat2, lng2, threshold: float, band: float = 1e-6) -> Column:
     """``geodesic distance < threshold``, exact, evaluated cheaply away from the threshold."""
-    approx = local_miles(lat1, lng1, lat2, lng2)
-    exact = geodesic_miles_expr(lat1, lng1, lat2, lng2)
-    return F.when(F.abs(approx - F.lit(threshold)) <= F.lit(band), exact < F.lit(threshold)) \
-        .otherwise(approx < F.lit(threshold))
+    return threshold_miles(lat1, lng1, lat2, lng2, [threshold], band) < F.lit(float(threshold))
 
 
 def step_kernel(miles) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "quarry") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "quarry",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session configured the way the jobs expect: AQE on, UTC, UI off.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one already;
@@ -19,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
