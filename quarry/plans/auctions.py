@@ -346,3 +346,59 @@ def purchaser_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     s = class_scores(f, "label", "pred", ["split"])
     return s.select("split", "n", (F.col("tp") + F.col("fn")).alias("positives"),
                     "accuracy", "precision", "recall", "f1", "specificity")
+
+
+# --- reference SQL (DuckDB dialect, tables as views named like the inputs) ------------------
+
+PERMIT_OWNER_FLAGS_SQL = """
+SELECT permitnumber,
+       CASE WHEN owner_city = 'LAKEPORT' THEN 1 ELSE 0 END AS oc_bin,
+       CASE WHEN owner_state = 'OH' THEN 1 ELSE 0 END AS os_bin
+FROM permits
+"""
+
+PRICE_BINS_SQL = """
+WITH p AS (
+  SELECT parcelid, closingdate,
+         TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DECIMAL(14,2)) AS price
+  FROM auctions)
+SELECT DISTINCT parcelid, closingdate, price,
+       CASE WHEN price <= 5000 THEN 0 WHEN price <= 20000 THEN 1 ELSE 2 END AS p_bin
+FROM p WHERE price IS NOT NULL
+"""
+
+AUCTIONS_IN_BOX_SQL = """
+SELECT parcelid, address, purchasertype, latitude, longitude
+FROM auctions
+WHERE latitude > 42.365 AND latitude < 42.395 AND longitude > -83.12 AND longitude < -83.08
+"""
+
+PERMIT_COUNTS_SQL = """
+WITH sales AS (SELECT DISTINCT parcelid, closingdate FROM auctions WHERE closingdate IS NOT NULL)
+SELECT s.parcelid, s.closingdate,
+       CAST(count(p.permitnumber) AS BIGINT) AS n_permits
+FROM sales s LEFT JOIN permits p
+  ON p.parcelid = s.parcelid AND p.dateissued IS NOT NULL
+ AND date_diff('day', p.dateissued, s.closingdate) < 30
+GROUP BY s.parcelid, s.closingdate
+"""
+
+NEIGHBORHOOD_INVESTOR_RATE_SQL = """
+WITH typed AS (
+  SELECT parcelid, address, TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DECIMAL(14,2)) AS price,
+         closingdate, purchasertype, councildistrict, neighborhood,
+         CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude,
+         CASE WHEN purchasertype = 'Investor' THEN 1 ELSE 0 END AS label
+  FROM auctions WHERE purchasertype IN ('Investor', 'Homebuyer')),
+ok AS (
+  SELECT * FROM typed
+  WHERE parcelid IS NOT NULL AND address IS NOT NULL AND price IS NOT NULL AND closingdate IS NOT NULL
+    AND councildistrict IS NOT NULL AND neighborhood IS NOT NULL AND latitude IS NOT NULL
+    AND longitude IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY parcelid, closingdate
+        ORDER BY address, price, label, councildistrict, neighborhood, latitude, longitude, purchasertype) AS rn
+  FROM ok)
+SELECT neighborhood, CAST(count(*) AS BIGINT) AS n, avg(label) AS rate
+FROM ranked WHERE rn = 1 GROUP BY neighborhood
+"""

@@ -173,3 +173,16 @@ def clip_fold_assignment(spark: SparkSession, data_dir: str, k: int = 5, seed: i
     table = g.groupBy("actual", "fold").agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("table").alias("kind"), F.lit(None).cast("string").alias("chunk_id"), "actual", "fold", "n")
     return members.unionByName(table)
+
+
+# --- reference SQL (DuckDB dialect, tables as views named like the inputs) ------------------
+
+UNLABELED_CLIPS_SQL = """
+WITH e AS (
+  SELECT DISTINCT CASE WHEN length(CAST(chunk_id AS VARCHAR)) >= 6 THEN CAST(chunk_id AS VARCHAR)
+                       ELSE lpad(CAST(chunk_id AS VARCHAR), 6, '0') END AS chunk_id, seq
+  FROM label_events)
+SELECT c.chunk_id, c.song_name
+FROM clips c
+WHERE NOT coalesce(c.labeled, false) AND c.chunk_id NOT IN (SELECT chunk_id FROM e)
+"""

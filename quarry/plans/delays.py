@@ -315,3 +315,42 @@ def delay_holdout_gain(spark: SparkSession, data_dir: str, last_days: int = 7, o
     gain = (r["mean"] - r["ols"]) if r["mean"] is not None and r["ols"] is not None else None
     return spark.createDataFrame([("ols", r["n"], r["ols"]), ("mean", r["n"], r["mean"]), ("gain", r["n"], gain)],
                                  "model string, n_test bigint, rmse double")
+
+
+# --- reference SQL (DuckDB dialect, tables as views named like the inputs) ------------------
+
+FLIGHT_DELAY_CLEAN_SQL = """
+WITH a AS (
+  SELECT DISTINCT * FROM flight_arrivals
+  WHERE land_act IS NOT NULL AND arr_act IS NOT NULL AND land_sch IS NOT NULL AND arr_sch IS NOT NULL),
+r AS (
+  SELECT *, CAST(floor(date_diff('microsecond', land_sch, land_act) / 60000000.0) AS INTEGER) AS rl,
+            CAST(floor(date_diff('microsecond', arr_sch, arr_act) / 60000000.0) AS INTEGER) AS ra
+  FROM a),
+s AS (
+  SELECT f_num, date, airline, land_sch, arr_sch,
+         CASE WHEN rl < -120 THEN land_act + INTERVAL 1 DAY ELSE land_act END AS land_act,
+         CASE WHEN ra < -120 THEN arr_act + INTERVAL 1 DAY ELSE arr_act END AS arr_act,
+         CASE WHEN rl < -120 THEN rl + 1440 ELSE rl END AS late_land,
+         CASE WHEN ra < -120 THEN ra + 1440 ELSE ra END AS late_arr
+  FROM r)
+SELECT f_num, date, airline, late_land, late_arr,
+       CAST(floor(date_diff('microsecond', land_act, arr_act) / 60000000.0) AS INTEGER) AS taxi_act,
+       CAST(floor(date_diff('microsecond', land_sch, arr_sch) / 60000000.0) AS INTEGER) AS taxi_sch,
+       CAST(hour(arr_sch) AS INTEGER) AS hour, CAST(floor(hour(arr_sch) / 6) AS INTEGER) AS quarter,
+       CAST((dayofweek(arr_sch) + 6) % 7 AS INTEGER) AS weekday, late_arr <= 51 AS trimmed
+FROM s
+WHERE floor(date_diff('microsecond', land_sch, arr_sch) / 60000000.0) >= 0
+"""
+
+LATENESS_BY_CALENDAR_SQL = """
+WITH d AS (""" + FLIGHT_DELAY_CLEAN_SQL + """), t AS (SELECT * FROM d WHERE trimmed),
+long AS (
+  SELECT 'date' AS dim, strftime(date, '%Y-%m-%d') AS value, late_arr FROM t
+  UNION ALL SELECT 'weekday', CAST(weekday AS VARCHAR), late_arr FROM t
+  UNION ALL SELECT 'quarter', CAST(quarter AS VARCHAR), late_arr FROM t
+  UNION ALL SELECT 'hour', CAST(hour AS VARCHAR), late_arr FROM t)
+SELECT dim, value, CAST(count(*) AS BIGINT) AS n, avg(late_arr) AS mean_late,
+       avg(late_arr) * count(*) / (SELECT count(*) FROM t) AS scaled
+FROM long GROUP BY dim, value
+"""

@@ -274,3 +274,56 @@ def landmark_keyed_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: s
     out = out_dir or run_folder(spark, "landmark_keyed_json")
     write_keyed_points(_landmarks(spark, data_dir), f"{out}/landmarks_json")
     return read_keyed_points(spark, f"{out}/landmarks_json")
+
+
+# --- reference SQL (DuckDB dialect, tables as views named like the inputs) ------------------
+
+CLEAN_READINGS_CTE = """
+WITH raw AS (
+  SELECT DISTINCT control_area, unit, scp, station, linename, division, date, time, "desc", entries, exits
+  FROM turnstile_log),
+timed AS (
+  SELECT *, try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S') AS ts FROM raw
+  WHERE entries IS NOT NULL AND exits IS NOT NULL),
+geo AS (
+  SELECT regexp_replace(name, '[ .-]', '', 'g') AS k, min(name) AS geo_name
+  FROM station_geo WHERE name IS NOT NULL GROUP BY 1),
+clean AS (
+  SELECT t.*, coalesce(g.geo_name, trim(t.station || ' - ' || t.linename)) AS station_key
+  FROM timed t LEFT JOIN geo g
+    ON g.k = regexp_replace(t.station || ' - ' || t.linename, '[ .-]', '', 'g')
+  WHERE t.ts IS NOT NULL),
+deltas AS (
+  SELECT *,
+    coalesce(entries - lag(entries) OVER w, 0) AS entries_delta,
+    coalesce(exits - lag(exits) OVER w, 0) AS exits_delta
+  FROM clean
+  WINDOW w AS (PARTITION BY control_area, unit, scp, station
+               ORDER BY ts, entries, exits, linename, division, "desc", date, time)),
+traffic AS (
+  SELECT *,
+    CASE WHEN entries_delta < -3000 OR entries_delta > 8000 OR exits_delta < -3000 OR exits_delta > 8000
+         THEN 0 ELSE abs(entries_delta) END AS entries_abs,
+    CASE WHEN entries_delta < -3000 OR entries_delta > 8000 OR exits_delta < -3000 OR exits_delta > 8000
+         THEN 0 ELSE abs(exits_delta) END AS exits_abs
+  FROM deltas)
+"""
+
+COUNTER_DELTAS_SQL = CLEAN_READINGS_CTE + """
+SELECT control_area, unit, scp, station, station_key, CAST(ts AS TIMESTAMP) AS ts, entries, exits,
+       CAST(entries_delta AS BIGINT) AS entries_delta, CAST(exits_delta AS BIGINT) AS exits_delta
+FROM deltas
+"""
+
+STATION_TRAFFIC_TOTALS_SQL = CLEAN_READINGS_CTE + """
+SELECT station_key, CAST(sum(entries_abs) AS BIGINT) AS entries, CAST(sum(exits_abs) AS BIGINT) AS exits,
+       CAST(sum(entries_abs + exits_abs) AS BIGINT) AS traffic
+FROM traffic GROUP BY station_key
+"""
+
+BUSIEST_STATIONS_SQL = CLEAN_READINGS_CTE + """
+, totals AS (SELECT station_key, CAST(sum(entries_abs + exits_abs) AS BIGINT) AS traffic
+             FROM traffic GROUP BY station_key)
+SELECT CAST(row_number() OVER (ORDER BY traffic DESC, station_key) AS INTEGER) AS rank, station_key, traffic
+FROM totals ORDER BY traffic DESC, station_key LIMIT 10
+"""
