@@ -209,6 +209,8 @@ def step_kernel(miles) -> Column:
 
 
 STEP_KERNEL_REACH_MILES = 1.0
+# Distances at which the step kernel changes value.
+STEP_KERNEL_BREAKPOINTS = [0.25, 0.5, 0.75, 1.0]
 
 
 def smooth_kernel(miles) -> Column:

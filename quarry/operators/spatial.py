@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.geo import geodesic_miles
+from quarry.functions.geo import geodesic_miles, threshold_miles
 
 # Lower bounds of miles per degree of latitude, and of longitude at the equator (WGS-84).
 MIN_MILES_PER_DEG_LAT = 68.0
@@ -80,20 +80,24 @@ def grid_candidates(left: DataFrame, right: DataFrame, reach_miles: float,
 
 def kernel_sum_over_points(targets: DataFrame, points: DataFrame, kernel, reach_miles: float | None,
                            t_lat: str, t_lng: str, p_lat: str, p_lng: str, key: str,
-                           max_points: int = 10_000) -> DataFrame:
+                           max_points: int = 10_000, breakpoints: list[float] | None = None) -> DataFrame:
     """``key, weight``: per target row, the sum of ``kernel(distance)`` over all points.
 
     With a finite ``reach_miles`` (the kernel is 0 beyond it) the sum runs over a grid
     join. A kernel without cut-off pairs every target with the point set, expanded
     from one constant array; this is only done for a fixed dimension of at most ``max_points`` rows (checked).
-    Targets with a null coordinate get a null weight.
+    Targets with a null coordinate get a null weight. A kernel that is piecewise constant
+    between ``breakpoints`` only needs distances that compare exactly with them, which
+    the JVM-side ``threshold_miles`` gives without a Python UDF.
     """
     located = targets.where(F.col(t_lat).isNotNull() & F.col(t_lng).isNotNull())
     if reach_miles is not None:
         pts = points.select(F.col(p_lat).alias("_plat"), F.col(p_lng).alias("_plng"))
         cand = grid_candidates(located.select(key, t_lat, t_lng), pts, reach_miles,
                                t_lat, t_lng, "_plat", "_plng")
-        sums = (cand.withColumn("_w", kernel(geodesic_miles(t_lat, t_lng, "_plat", "_plng")))
+        dist = threshold_miles(t_lat, t_lng, "_plat", "_plng", breakpoints) if breakpoints \
+            else geodesic_miles(t_lat, t_lng, "_plat", "_plng")
+        sums = (cand.withColumn("_w", kernel(dist))
                 .groupBy(key).agg(F.sum("_w").alias("_wsum")))
         weights = located.select(key).join(sums, key, "left").select(
             key, F.coalesce(F.col("_wsum"), F.lit(0.0)).alias("weight"))

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.geo import geodesic_miles, smooth_kernel, step_kernel, STEP_KERNEL_REACH_MILES
+from quarry.functions.geo import (STEP_KERNEL_BREAKPOINTS, STEP_KERNEL_REACH_MILES, geodesic_miles, smooth_kernel,
+                                  step_kernel)
 from quarry.operators import counters as C
 from quarry.operators.profile import complete_grid, equal_width_histogram, numeric_summary
 from quarry.operators.spatial import kernel_sum_over_points
@@ -161,7 +162,7 @@ def station_relevance_ranking(spark: SparkSession, data_dir: str, k: int = 30,
     located = _located(totals, geo)
     weights = kernel_sum_over_points(located, _landmarks(spark, data_dir), step_kernel,
                                      STEP_KERNEL_REACH_MILES, "latitude", "longitude",
-                                     "latitude", "longitude", "station_key")
+                                     "latitude", "longitude", "station_key", breakpoints=STEP_KERNEL_BREAKPOINTS)
     scored = (located.join(weights, "station_key", "left")
               .withColumn("relevance", F.col("traffic") * F.col("weight") / F.lit(1e7)))
     ranked = _top_k(scored, k, [F.col("relevance").desc_nulls_last(), F.col("station_key").asc()])
@@ -260,13 +261,13 @@ def station_proximity_weight(spark: SparkSession, data_dir: str, kernel: str = "
     """Per geocoded station row, the summed distance kernel over all landmarks (null if unlocated)."""
     geo = _geo(spark, data_dir).select(F.col("name").alias("station"), "latitude", "longitude")
     if kernel == "step":
-        fn, reach = step_kernel, STEP_KERNEL_REACH_MILES
+        fn, reach, bps = step_kernel, STEP_KERNEL_REACH_MILES, STEP_KERNEL_BREAKPOINTS
     elif kernel == "smooth":
-        fn, reach = smooth_kernel, None
+        fn, reach, bps = smooth_kernel, None, None
     else:
         raise ValueError(f"unknown kernel {kernel!r}")
     return kernel_sum_over_points(geo, _landmarks(spark, data_dir), fn, reach, "latitude", "longitude",
-                                  "latitude", "longitude", "station").select("station", "weight")
+                                  "latitude", "longitude", "station", breakpoints=bps).select("station", "weight")
 
 
 def landmark_keyed_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
