@@ -383,7 +383,8 @@ FROM sales s LEFT JOIN permits p
 GROUP BY s.parcelid, s.closingdate
 """
 
-NEIGHBORHOOD_INVESTOR_RATE_SQL = """
+
+CLEAN_AUCTIONS_CTE = """
 WITH typed AS (
   SELECT parcelid, address, TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DECIMAL(14,2)) AS price,
          closingdate, purchasertype, councildistrict, neighborhood,
@@ -398,7 +399,87 @@ ok AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY parcelid, closingdate
         ORDER BY address, price, label, councildistrict, neighborhood, latitude, longitude, purchasertype) AS rn
-  FROM ok)
-SELECT neighborhood, CAST(count(*) AS BIGINT) AS n, avg(label) AS rate
-FROM ranked WHERE rn = 1 GROUP BY neighborhood
+  FROM ok),
+clean AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+AUCTION_COMPLETE_ROWS_SQL = """
+SELECT address, parcelid, price, closingdate, purchasertype, neighborhood
+FROM auctions
+WHERE address IS NOT NULL AND parcelid IS NOT NULL AND price IS NOT NULL AND closingdate IS NOT NULL
+  AND salestatus IS NOT NULL AND buyerstatus IS NOT NULL AND purchasertype IS NOT NULL AND program IS NOT NULL
+  AND councildistrict IS NOT NULL AND neighborhood IS NOT NULL AND latitude IS NOT NULL
+  AND longitude IS NOT NULL AND location IS NOT NULL
+"""
+
+AUCTION_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", CAST(count(*) AS BIGINT) AS n_rows, CAST(count({c}) AS BIGINT) AS non_null,
+       CAST(count(DISTINCT {c}) AS BIGINT) AS "distinct", CAST(min({c}) AS VARCHAR) AS min_value,
+       CAST(max({c}) AS VARCHAR) AS max_value FROM auctions"""
+    for c in ["address", "parcelid", "price", "closingdate", "salestatus", "buyerstatus", "purchasertype",
+              "program", "councildistrict", "neighborhood", "latitude", "longitude", "location"])
+
+PURCHASER_CLASS_BALANCE_SQL = CLEAN_AUCTIONS_CTE + """
+SELECT 'raw' AS scope, purchasertype, CAST(count(*) AS BIGINT) AS n,
+       count(*) / (SELECT count(*) FROM auctions) AS share
+FROM auctions GROUP BY purchasertype
+UNION ALL
+SELECT 'clean', purchasertype, CAST(count(*) AS BIGINT), count(*) / (SELECT count(*) FROM clean)
+FROM clean GROUP BY purchasertype
+"""
+
+PURCHASER_MIX_BY_PRICE_BAND_SQL = CLEAN_AUCTIONS_CTE + """
+, dims AS (
+  SELECT 'band' AS dim, CAST(floor(price / 5000) AS INTEGER) AS value, label FROM clean
+  UNION ALL SELECT 'district', CAST(councildistrict AS INTEGER), label FROM clean),
+c AS (SELECT dim, value, label, count(*) AS n FROM dims GROUP BY dim, value, label)
+SELECT dim, value, label, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY dim, label) AS share FROM c
+"""
+
+AUCTION_PERMIT_JOIN_SQL = """
+SELECT p.parcelid, p.permitnumber, p.dateissued, p.estimatedcost, p.parcelsize, p.bldpermittype, p.bldtypeuse,
+       p.owner_city
+FROM auctions a JOIN permits p ON p.parcelid = a.parcelid
+WHERE p.dateissued > DATE '2014-06-01'
+"""
+
+AUCTION_PERMIT_FEATURES_SQL = """
+WITH sales AS (SELECT DISTINCT parcelid, closingdate FROM auctions WHERE closingdate IS NOT NULL),
+m AS (
+  SELECT s.parcelid, s.closingdate, p.permitnumber, p.owner_city, p.owner_state,
+         TRY_CAST(replace(replace(p.estimatedcost, '$', ''), ',', '') AS DECIMAL(18,2)) AS cost
+  FROM sales s JOIN permits p ON p.parcelid = s.parcelid AND p.dateissued IS NOT NULL
+   AND date_diff('day', p.dateissued, s.closingdate) < 30)
+SELECT s.parcelid, s.closingdate,
+       CAST(count(m.permitnumber) AS BIGINT) AS n_permits,
+       CAST(count(*) FILTER (WHERE m.owner_city = 'LAKEPORT') AS BIGINT) AS n_local_city,
+       CAST(count(*) FILTER (WHERE m.owner_state = 'OH') AS BIGINT) AS n_local_state,
+       CAST(coalesce(sum(m.cost), 0) AS DECIMAL(18,2)) AS total_cost
+FROM sales s LEFT JOIN m ON m.parcelid = s.parcelid AND m.closingdate = s.closingdate
+GROUP BY s.parcelid, s.closingdate
+"""
+
+NEIGHBORHOOD_FREQUENCY_COVERAGE_SQL = CLEAN_AUCTIONS_CTE + """
+, f AS (SELECT neighborhood, count(*) AS f, sum(label) AS pos FROM clean GROUP BY neighborhood),
+b AS (
+  SELECT CASE WHEN f >= 10 THEN 'ge' ELSE 'lt' END AS band, f, pos FROM f
+  UNION ALL SELECT 'eq', f, pos FROM f WHERE f = 10),
+g AS (SELECT band, count(*) AS categories, sum(f) AS rows, sum(pos) / sum(f) AS investor_share FROM b GROUP BY band)
+SELECT x.band, CAST(coalesce(g.categories, 0) AS BIGINT) AS categories, CAST(coalesce(g.rows, 0) AS BIGINT) AS rows,
+       g.investor_share
+FROM (VALUES ('ge'), ('lt'), ('eq')) x(band) LEFT JOIN g ON g.band = x.band
+"""
+
+NEIGHBORHOOD_RATE_BINS_SQL = CLEAN_AUCTIONS_CTE + """
+, rates AS (SELECT neighborhood, avg(label) AS rate FROM clean WHERE closingdate <= DATE '2022-12-31'
+            GROUP BY neighborhood),
+bins AS (SELECT neighborhood,
+                greatest((rate > 0)::INT + (rate > 0.1)::INT + (rate > 0.25)::INT + (rate > 0.33)::INT
+                         + (rate > 0.45)::INT + (rate > 0.75)::INT - 1, 0) AS nbin FROM rates)
+SELECT c.parcelid, c.closingdate, c.neighborhood, CAST(coalesce(b.nbin, 3) AS INTEGER) AS nbin
+FROM clean c LEFT JOIN bins b ON b.neighborhood = c.neighborhood
+"""
+
+NEIGHBORHOOD_INVESTOR_RATE_SQL = CLEAN_AUCTIONS_CTE + """
+SELECT neighborhood, CAST(count(*) AS BIGINT) AS n, avg(label) AS rate FROM clean GROUP BY neighborhood
 """

@@ -186,3 +186,42 @@ SELECT c.chunk_id, c.song_name
 FROM clips c
 WHERE NOT coalesce(c.labeled, false) AND c.chunk_id NOT IN (SELECT chunk_id FROM e)
 """
+
+APPLY_LABEL_EVENTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT CASE WHEN length(CAST(chunk_id AS VARCHAR)) >= 6 THEN CAST(chunk_id AS VARCHAR)
+                       ELSE lpad(CAST(chunk_id AS VARCHAR), 6, '0') END AS chunk_id, sax, pno, vox, skip, seq
+  FROM label_events),
+last_any AS (SELECT chunk_id, arg_max(skip, seq) AS skipped FROM e GROUP BY chunk_id),
+last_label AS (SELECT chunk_id, arg_max({'sax': sax, 'pno': pno, 'vox': vox}, seq) AS o
+               FROM e WHERE NOT skip GROUP BY chunk_id)
+SELECT c.chunk_id, c.song_name,
+       CASE WHEN a.chunk_id IS NOT NULL THEN true ELSE c.labeled END AS labeled,
+       CASE WHEN a.chunk_id IS NOT NULL THEN a.skipped ELSE c.skipped END AS skipped,
+       CAST(CASE WHEN l.chunk_id IS NOT NULL THEN l.o.sax ELSE c.sax END AS INTEGER) AS sax,
+       CAST(CASE WHEN l.chunk_id IS NOT NULL THEN l.o.pno ELSE c.piano END AS INTEGER) AS piano,
+       CAST(CASE WHEN l.chunk_id IS NOT NULL THEN l.o.vox ELSE c.vocals END AS INTEGER) AS vocals
+FROM clips c LEFT JOIN last_any a ON a.chunk_id = c.chunk_id LEFT JOIN last_label l ON l.chunk_id = c.chunk_id
+"""
+
+LABEL_STATUS_SQL = """
+WITH cur AS (""" + APPLY_LABEL_EVENTS_SQL + """),
+counts AS (
+  SELECT 'cur' AS snap, count(*) AS total, count(*) FILTER (WHERE labeled) AS labeled,
+         count(*) FILTER (WHERE skipped) AS skipped,
+         count(*) FILTER (WHERE vocals = 2) AS vox_fg, count(*) FILTER (WHERE vocals = 1) AS vox_bg,
+         count(*) FILTER (WHERE sax = 2) AS sax_fg, count(*) FILTER (WHERE sax = 1) AS sax_bg,
+         count(*) FILTER (WHERE piano = 2) AS pno_fg, count(*) FILTER (WHERE piano = 1) AS pno_bg FROM cur
+  UNION ALL
+  SELECT 'prev', count(*), count(*) FILTER (WHERE labeled), count(*) FILTER (WHERE skipped),
+         count(*) FILTER (WHERE vocals = 2), count(*) FILTER (WHERE vocals = 1),
+         count(*) FILTER (WHERE sax = 2), count(*) FILTER (WHERE sax = 1),
+         count(*) FILTER (WHERE piano = 2), count(*) FILTER (WHERE piano = 1) FROM clips),
+long AS (UNPIVOT counts ON total, labeled, skipped, vox_fg, vox_bg, sax_fg, sax_bg, pno_fg, pno_bg
+         INTO NAME metric VALUE cnt),
+lab AS (SELECT cnt AS lab FROM long WHERE snap = 'cur' AND metric = 'labeled')
+SELECT c.metric, CAST(c.cnt AS BIGINT) AS count, CAST(c.cnt - p.cnt AS BIGINT) AS change,
+       CASE WHEN (SELECT lab FROM lab) = 0 THEN NULL ELSE 100.0 * c.cnt / (SELECT lab FROM lab) END AS pct
+FROM long c JOIN long p ON p.metric = c.metric AND p.snap = 'prev'
+WHERE c.snap = 'cur'
+"""

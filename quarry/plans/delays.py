@@ -354,3 +354,31 @@ SELECT dim, value, CAST(count(*) AS BIGINT) AS n, avg(late_arr) AS mean_late,
        avg(late_arr) * count(*) / (SELECT count(*) FROM t) AS scaled
 FROM long GROUP BY dim, value
 """
+
+DELAY_TEMPORAL_SPLIT_SQL = """
+WITH d AS (""" + FLIGHT_DELAY_CLEAN_SQL + """)
+SELECT f_num, date, late_arr, CASE WHEN date <= DATE '2024-04-15' THEN 'train' ELSE 'test' END AS split
+FROM d WHERE trimmed
+"""
+
+LATENESS_IQR_FILTER_SQL = """
+WITH d AS (""" + FLIGHT_DELAY_CLEAN_SQL + """),
+q AS (SELECT quantile_cont(late_arr, 0.25) AS q1, quantile_cont(late_arr, 0.75) AS q3 FROM d),
+f AS (SELECT CAST(q3 + 1.5 * (q3 - q1) AS DOUBLE) AS fence FROM q)
+SELECT f_num, date, late_arr, f.fence FROM d, f WHERE late_arr <= f.fence
+"""
+
+LATENESS_BOX_STATS_SQL = """
+WITH d AS (""" + FLIGHT_DELAY_CLEAN_SQL + """), t AS (SELECT * FROM d WHERE trimmed),
+q AS (SELECT weekday, count(*) AS n, quantile_cont(late_arr, 0.25) AS q1, quantile_cont(late_arr, 0.5) AS median,
+             quantile_cont(late_arr, 0.75) AS q3 FROM t GROUP BY weekday),
+w AS (SELECT t.weekday, min(late_arr) FILTER (WHERE late_arr >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(late_arr) FILTER (WHERE late_arr <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM t JOIN q ON q.weekday = t.weekday GROUP BY t.weekday)
+SELECT q.weekday, CAST(q.n AS BIGINT) AS n, CAST(q.q1 AS DOUBLE) AS q1, CAST(q.median AS DOUBLE) AS median,
+       CAST(q.q3 AS DOUBLE) AS q3, CAST(w.whisker_low AS INTEGER) AS whisker_low,
+       CAST(w.whisker_high AS INTEGER) AS whisker_high,
+       CAST((SELECT count(*) FROM t WHERE t.weekday = q.weekday
+             AND (t.late_arr < w.whisker_low OR t.late_arr > w.whisker_high)) AS BIGINT) AS outliers
+FROM q JOIN w ON w.weekday = q.weekday
+"""

@@ -170,3 +170,17 @@ def corpus_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def lyric_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, term, weight): unit-length TF-IDF per song over the frequent-term vocabulary."""
     return corpus_tfidf(spark, data_dir)
+
+
+# --- reference SQL (DuckDB dialect, tables as views named like the inputs) ------------------
+
+LYRICS_SENTINEL_CLEANUP_SQL = """
+SELECT id,
+       coalesce(starts_with(lower(trim(lyrics)), 'instrumental'), false) AS instrumental,
+       CASE WHEN lower(trim(lyrics)) IN ('na', 'instrumental', '') THEN NULL ELSE lyrics END AS lyrics
+FROM lyrics
+"""
+
+LYRICS_YEAR_RANGE_SCAN_SQL = """
+SELECT id, year, lyrics FROM lyrics WHERE year BETWEEN 1965 AND 1975 AND lyrics IS NOT NULL
+"""

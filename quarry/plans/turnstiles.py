@@ -328,3 +328,75 @@ BUSIEST_STATIONS_SQL = CLEAN_READINGS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY traffic DESC, station_key) AS INTEGER) AS rank, station_key, traffic
 FROM totals ORDER BY traffic DESC, station_key LIMIT 10
 """
+
+STATION_CANONICAL_KEY_SQL = """
+WITH pairs AS (SELECT DISTINCT station, linename FROM turnstile_log),
+geo AS (SELECT regexp_replace(name, '[ .-]', '', 'g') AS k, min(name) AS geo_name
+        FROM station_geo WHERE name IS NOT NULL GROUP BY 1)
+SELECT p.station, p.linename, coalesce(g.geo_name, trim(p.station || ' - ' || p.linename)) AS station_key,
+       g.geo_name IS NOT NULL AS matched
+FROM pairs p LEFT JOIN geo g ON g.k = regexp_replace(p.station || ' - ' || p.linename, '[ .-]', '', 'g')
+"""
+
+COUNTER_DELTA_FILTER_SQL = CLEAN_READINGS_CTE + """
+SELECT control_area, unit, scp, station, station_key, CAST(ts AS TIMESTAMP) AS ts,
+       CAST(entries_abs AS BIGINT) AS entries_abs, CAST(exits_abs AS BIGINT) AS exits_abs,
+       CAST(entries_abs + exits_abs AS BIGINT) AS traffic
+FROM traffic
+"""
+
+ENTRIES_EXITS_STACKED_SQL = CLEAN_READINGS_CTE + """
+SELECT control_area, unit, scp, station, CAST(ts AS TIMESTAMP) AS ts, 'entries' AS measure,
+       CAST(entries_abs AS BIGINT) AS value FROM traffic
+UNION ALL
+SELECT control_area, unit, scp, station, CAST(ts AS TIMESTAMP) AS ts, 'exits' AS measure,
+       CAST(exits_abs AS BIGINT) AS value FROM traffic
+"""
+
+TRAFFIC_HISTOGRAM_SQL = CLEAN_READINGS_CTE + """
+, t AS (SELECT entries_abs + exits_abs AS v FROM traffic WHERE entries_abs + exits_abs BETWEEN 0 AND 16000),
+b AS (SELECT CAST(least(floor(v / 320.0), 49) AS INTEGER) AS bin, count(*) AS c FROM t GROUP BY 1),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(50) r(i))
+SELECT bins.bin, CAST(bins.bin * 320.0 AS DOUBLE) AS lower,
+       CAST(CASE WHEN bins.bin = 49 THEN 16000.0 ELSE (bins.bin + 1) * 320.0 END AS DOUBLE) AS upper,
+       CAST(coalesce(b.c, 0) AS BIGINT) AS count
+FROM bins LEFT JOIN b ON b.bin = bins.bin
+"""
+
+READINGS_SORTED_PAGE_SQL = """
+WITH raw AS (
+  SELECT DISTINCT control_area, unit, scp, station, linename, division, date, time, "desc", entries, exits
+  FROM turnstile_log),
+clean AS (
+  SELECT *, try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S') AS ts, station || ' - ' || linename AS station_key
+  FROM raw WHERE entries IS NOT NULL AND exits IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY station_key, control_area, unit, scp, station, ts, entries, exits,
+                                        linename, division, "desc") AS pos
+  FROM clean WHERE ts IS NOT NULL)
+SELECT CAST(pos AS BIGINT) AS pos, station_key, control_area, unit, scp, station, CAST(ts AS TIMESTAMP) AS ts,
+       entries, exits
+FROM ordered WHERE pos <= 1000
+"""
+
+COUNTER_DELTA_SUMMARY_SQL = CLEAN_READINGS_CTE + """
+, long AS (
+  SELECT 'entries' AS measure, entries_delta AS v FROM deltas
+  UNION ALL SELECT 'exits', exits_delta FROM deltas),
+parts AS (
+  SELECT measure, 'all' AS part, v FROM long
+  UNION ALL
+  SELECT measure, CASE WHEN v < 0 THEN 'negative' WHEN v = 0 THEN 'zero' ELSE 'positive' END, v FROM long),
+grid AS (
+  SELECT m.measure, p.part FROM (VALUES ('entries'), ('exits')) m(measure),
+       (VALUES ('all'), ('negative'), ('zero'), ('positive')) p(part)),
+stats AS (
+  SELECT measure, part, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+         quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3,
+         max(v) AS max
+  FROM parts GROUP BY measure, part)
+SELECT g.measure, g.part, CAST(coalesce(s.n, 0) AS BIGINT) AS n, s.mean, s.std, CAST(s.min AS BIGINT) AS min,
+       CAST(s.q1 AS DOUBLE) AS q1, CAST(s.median AS DOUBLE) AS median, CAST(s.q3 AS DOUBLE) AS q3,
+       CAST(s.max AS BIGINT) AS max
+FROM grid g LEFT JOIN stats s ON s.measure = g.measure AND s.part = g.part
+"""
