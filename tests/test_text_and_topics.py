@@ -111,3 +111,46 @@ def test_density_clusters_match_brute_force(spark, sf001):
     assert got["p27"][0] == -1 and got["p28"][0] == -1
     assert len({got[i][0] for i in ids[:15]}) == 1 and len({got[i][0] for i in ids[15:27]}) == 1
     assert got["p00"][0] == 0 and got["p15"][0] == 1
+
+
+def _reference_dbscan(ids, pts, eps, min_samples):
+    d = np.linalg.norm(pts[:, None] - pts[None], axis=2)
+    nb = d <= eps
+    core = nb.sum(axis=1) >= min_samples
+    label = {}
+    for i in np.argsort(ids):
+        if not core[i] or i in label:
+            continue
+        stack, comp = [i], []
+        label[i] = i
+        while stack:
+            j = stack.pop()
+            comp.append(j)
+            for k in np.where(nb[j] & core)[0]:
+                if k not in label:
+                    label[k] = i
+                    stack.append(k)
+    out = {}
+    for i in range(len(ids)):
+        if core[i]:
+            out[i] = label[i]
+        else:
+            cands = [k for k in np.where(nb[i] & core)[0]]
+            if cands:
+                out[i] = label[min(cands, key=lambda k: ids[k])]
+    groups = {}
+    for i, l in out.items():
+        groups.setdefault(l, []).append(ids[i])
+    order = sorted(groups, key=lambda l: min(groups[l]))
+    num = {l: n for n, l in enumerate(order)}
+    return {ids[i]: (num[out[i]] if i in out else -1, bool(core[i])) for i in range(len(ids))}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_density_clusters_match_reference_on_spread_points(spark, sf001, seed):
+    rng = np.random.default_rng(seed)
+    pts = np.concatenate([rng.normal(0, 0.35, (40, 3)), rng.normal(2.0, 0.5, (30, 3)), rng.uniform(-2, 4, (15, 3))])
+    ids = [f"q{i:03d}" for i in rng.permutation(len(pts))]
+    vdf = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in zip(ids, pts)], "id string, weights array<double>")
+    got = {r.id: (r.cluster, r.core) for r in topics.density_clusters(spark, sf001, eps=0.5, min_samples=5, vectors=vdf).collect()}
+    assert got == _reference_dbscan(ids, pts, 0.5, 5)
