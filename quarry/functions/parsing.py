@@ -23,18 +23,18 @@ def money(c, precision: int = 14, scale: int = 2) -> Column:
 def timestamp_from_us_date_time(date_col, time_col) -> Column:
     """``MM/dd/yyyy`` date text plus ``HH:mm:ss`` time text as TIMESTAMP_NTZ, null if unparseable.
 
-    Built from the numeric parts, so no session time zone or daylight-saving gap applies.
+    One anchored pattern check, then fixed-position substrings into ``try_make_timestamp_ntz``
+    (impossible dates such as 02/31 give null). No session time zone or daylight-saving gap applies.
     """
     d, t = _col(date_col), _col(time_col)
-    dre = r"^(\d{2})/(\d{2})/(\d{4})$"
-    tre = r"^(\d{2}):(\d{2}):(\d{2})$"
+    shaped = F.concat_ws(" ", d, t).rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$")
 
-    def part(c, rx, i):
-        return F.regexp_extract(c, rx, i).try_cast("int")
+    def part(c, pos, length):
+        return F.substring(c, pos, length).cast("int")
 
-    return F.try_make_timestamp_ntz(
-        part(d, dre, 3), part(d, dre, 1), part(d, dre, 2),
-        part(t, tre, 1), part(t, tre, 2), part(t, tre, 3).cast("decimal(8,6)"))
+    ts = F.try_make_timestamp_ntz(part(d, 7, 4), part(d, 1, 2), part(d, 4, 2), part(t, 1, 2), part(t, 4, 2),
+                                  part(t, 7, 2).cast("decimal(8,6)"))
+    return F.when(shaped, ts)
 
 
 def minutes_between(start, end) -> Column:

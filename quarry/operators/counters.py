@@ -66,10 +66,27 @@ def by_device(df: DataFrame) -> DataFrame:
     return df.repartition(*DEVICE)
 
 
+def drop_adjacent_repeats(readings: DataFrame) -> DataFrame:
+    """Remove exact repeated rows within each device.
+
+    The device window orders by every raw column, so exact repeats sit next to each
+    other; a row equal to its predecessor is dropped. This reuses the window's sort
+    instead of hashing all columns in a separate aggregate, and the delta window that
+    follows needs no new sort.
+    """
+    w = device_window()
+    others = [c for c in RAW_COLUMNS if c not in DEVICE]
+    same = None
+    for c in others:
+        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
+        same = eq if same is None else (same & eq)
+    first = F.lag(F.lit(1)).over(w).isNull()
+    return readings.withColumn("_repeat", ~first & same).where(~F.col("_repeat")).drop("_repeat")
+
+
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Readings with both counters and a parseable timestamp, exact repeated rows once."""
-    return (by_device(with_timestamp(raw).where(valid_reading()))
-            .dropDuplicates(RAW_COLUMNS))
+    return drop_adjacent_repeats(by_device(with_timestamp(raw).where(valid_reading())))
 
 
 def device_window() -> Window:
