@@ -1,62 +1,130 @@
 """Counts of fitted points within radii of each query row, skipping the row's own parcel.
 
-Fitted points are first collapsed to one weighted row per coordinate (total and positive
-counts), and query rows to their distinct coordinates, so a spot holding many sales costs
-one candidate pair instead of a block of pairs. The candidate pairs come from a grid
-equi-join at the largest radius and are summed straight into per-coordinate counts
-(partial aggregation), one ``count`` per radius. Points of the query's own parcel within
-each radius are found by an equi-join on the parcel id and subtracted.
+Fitted points are collapsed to one weighted row per coordinate and summed per fine grid
+cell, and query rows to their distinct coordinates, so a spot or a dense block holding
+many sales costs a few cell rows instead of a block of pairs. Points of the query's own
+parcel within each radius are found by an equi-join on the parcel id and subtracted.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.geo import threshold_miles
-from quarry.operators.spatial import grid_candidates, max_abs_latitude
+from quarry.functions.geo import local_miles, threshold_miles
+from quarry.operators.spatial import cell_sizes, max_abs_latitude
+
+
+# Fine cells are this fraction of the largest radius, so most cells near a query lie
+# wholly inside or outside each radius and only a thin ring of cells is compared point by point.
+CELL_FRACTION = 0.5
+# Relative margin for the box tests: a cell counts as wholly inside or outside only when
+# its approximate nearest/farthest distance clears the radius by this share.
+BOX_MARGIN = 1e-4
+
+
+def _clamp(x, lo, hi):
+    return F.least(F.greatest(x, lo), hi)
 
 
 def radius_counts(queries: DataFrame, fitted: DataFrame, radii: list[float], id_col: str = "parcelid",
                   label_col: str = "label", lat: str = "latitude", lng: str = "longitude",
                   key_cols: list[str] | None = None) -> DataFrame:
     """Per query row (``key_cols``): ``tcount_i`` (fitted points of another id at distance < radii[i])
-    and ``ip_i`` (those with label 1)."""
+    and ``ip_i`` (those with label 1).
+
+    Fitted points are summed per coordinate and per fine grid cell (count, positives and
+    bounding box). Each distinct query coordinate is paired with the non-empty cells in
+    reach; a cell whose box lies wholly within a radius adds its sums, a cell wholly
+    beyond it adds nothing, and only the remaining boundary cells are compared point by
+    point with the exact threshold distance.
+    """
     key_cols = key_cols or [id_col, "closingdate"]
     reach = max(radii)
-    fit_xy = fitted.groupBy(F.col(lat).alias("_flat"), F.col(lng).alias("_flng")).agg(
-        F.count(F.lit(1)).alias("_fn"), F.sum(F.col(label_col)).alias("_fp"))
-    q_xy = queries.select(F.col(lat).alias("_qlat"), F.col(lng).alias("_qlng")).distinct()
     max_lat = max_abs_latitude((queries, lat), (fitted, lat))
-    cand = grid_candidates(q_xy, fit_xy, reach, "_qlat", "_qlng", "_flat", "_flng", max_lat)
-    cand = cand.withColumn("_d", threshold_miles("_qlat", "_qlng", "_flat", "_flng", radii))
-    aggs = []
-    for i, r in enumerate(radii):
-        inside = F.col("_d") < F.lit(float(r))
-        aggs += [F.sum(F.when(inside, F.col("_fn")).otherwise(0)).alias(f"_all_{i}"),
-                 F.sum(F.when(inside, F.col("_fp")).otherwise(0)).alias(f"_pos_{i}")]
-    near = cand.groupBy("_qlat", "_qlng").agg(*aggs)
-
-    fit_id = fitted.groupBy(F.col(id_col).alias("_fid"), F.col(lat).alias("_slat"),
-                            F.col(lng).alias("_slng")).agg(
+    cell_miles = reach * CELL_FRACTION
+    lat_deg, lng_deg, n_lng = cell_sizes(cell_miles, max_lat)
+    steps = int(math.ceil(reach / cell_miles)) + 1
+
+    def cx(c):
+        return F.floor(c / F.lit(lat_deg)).cast("long")
+
+    def cy(c):
+        return F.pmod(F.floor((c + F.lit(180.0)) / F.lit(lng_deg)).cast("long"), F.lit(n_lng))
+
+    fit_xy = fitted.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).groupBy(
+        F.col(lat).cast("double").alias("_flat"), F.col(lng).cast("double").alias("_flng")).agg(
+        F.count(F.lit(1)).alias("_fn"), F.sum(F.col(label_col)).alias("_fp"))
+    fit_xy = fit_xy.withColumn("_cx", cx(F.col("_flat"))).withColumn("_cy", cy(F.col("_flng")))
+    cells = fit_xy.groupBy("_cx", "_cy").agg(
+        F.sum("_fn").alias("_cn"), F.sum("_fp").alias("_cp"),
+        F.min("_flat").alias("_lat0"), F.max("_flat").alias("_lat1"),
+        F.min("_flng").alias("_lng0"), F.max("_flng").alias("_lng1"))
+
+    q_xy = queries.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).select(
+        F.col(lat).cast("double").alias("_qlat"), F.col(lng).cast("double").alias("_qlng")).distinct()
+    offsets = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
+                                  for a in range(-steps, steps + 1) for b in range(-steps, steps + 1)]))
+    reach_cells = q_xy.withColumn("_o", offsets).select(
+        "_qlat", "_qlng", (cx(F.col("_qlat")) + F.col("_o.a")).alias("_cx"),
+        F.pmod(cy(F.col("_qlng")) + F.col("_o.b"), F.lit(n_lng)).alias("_cy"))
+    if 2 * steps + 1 >= n_lng:
+        reach_cells = reach_cells.distinct()
+    # The exploded side's size is underestimated by the planner; join by shuffling on the
+    # cell key (adaptive execution still broadcasts a side measured small at run time).
+    pairs = reach_cells.join(cells.hint("merge"), ["_cx", "_cy"])
+    near_lat = _clamp(F.col("_qlat"), F.col("_lat0"), F.col("_lat1"))
+    near_lng = _clamp(F.col("_qlng"), F.col("_lng0"), F.col("_lng1"))
+    far_lat = F.when(F.col("_qlat") * 2 < F.col("_lat0") + F.col("_lat1"), F.col("_lat1")).otherwise(F.col("_lat0"))
+    far_lng = F.when(F.col("_qlng") * 2 < F.col("_lng0") + F.col("_lng1"), F.col("_lng1")).otherwise(F.col("_lng0"))
+    pairs = pairs.withColumn("_dmin", local_miles("_qlat", "_qlng", near_lat, near_lng)) \
+        .withColumn("_dmax", local_miles("_qlat", "_qlng", far_lat, far_lng))
+    full = [F.col("_dmax") < F.lit(r * (1 - BOX_MARGIN)) for r in radii]
+    out_of = [F.col("_dmin") > F.lit(r * (1 + BOX_MARGIN)) for r in radii]
+    part = [~f & ~o for f, o in zip(full, out_of)]
+    pairs = pairs.select("_qlat", "_qlng", "_cx", "_cy", "_cn", "_cp",
+                         *[f.alias(f"_full_{i}") for i, f in enumerate(full)],
+                         *[p.alias(f"_part_{i}") for i, p in enumerate(part)])
+    whole = pairs.groupBy("_qlat", "_qlng").agg(
+        *[F.sum(F.when(F.col(f"_full_{i}"), F.col("_cn")).otherwise(0)).alias(f"_wall_{i}") for i in range(len(radii))],
+        *[F.sum(F.when(F.col(f"_full_{i}"), F.col("_cp")).otherwise(0)).alias(f"_wpos_{i}") for i in range(len(radii))])
+    any_part = None
+    for i in range(len(radii)):
+        any_part = F.col(f"_part_{i}") if any_part is None else (any_part | F.col(f"_part_{i}"))
+    ring = pairs.where(any_part).drop("_cn", "_cp", *[f"_full_{i}" for i in range(len(radii))]) \
+        .join(fit_xy.hint("merge"), ["_cx", "_cy"]) \
+        .withColumn("_d", threshold_miles("_qlat", "_qlng", "_flat", "_flng", radii))
+    edge = ring.groupBy("_qlat", "_qlng").agg(
+        *[F.sum(F.when(F.col(f"_part_{i}") & (F.col("_d") < F.lit(float(r))), F.col("_fn")).otherwise(0))
+          .alias(f"_eall_{i}") for i, r in enumerate(radii)],
+        *[F.sum(F.when(F.col(f"_part_{i}") & (F.col("_d") < F.lit(float(r))), F.col("_fp")).otherwise(0))
+          .alias(f"_epos_{i}") for i, r in enumerate(radii)])
+
+    fit_id = fitted.groupBy(F.col(id_col).alias("_fid"), F.col(lat).cast("double").alias("_slat"),
+                            F.col(lng).cast("double").alias("_slng")).agg(
         F.count(F.lit(1)).alias("_sn"), F.sum(F.col(label_col)).alias("_sp"))
-    q_id = queries.select(F.col(id_col).alias("_qid"), F.col(lat).alias("_qlat"),
-                          F.col(lng).alias("_qlng")).distinct()
+    q_id = queries.select(F.col(id_col).alias("_qid"), F.col(lat).cast("double").alias("_qlat"),
+                          F.col(lng).cast("double").alias("_qlng")).distinct()
     own = q_id.join(fit_id, F.col("_qid") == F.col("_fid")).withColumn(
         "_d", threshold_miles("_qlat", "_qlng", "_slat", "_slng", radii))
-    own_aggs = []
-    for i, r in enumerate(radii):
-        inside = F.col("_d") < F.lit(float(r))
-        own_aggs += [F.sum(F.when(inside, F.col("_sn")).otherwise(0)).alias(f"_oall_{i}"),
-                     F.sum(F.when(inside, F.col("_sp")).otherwise(0)).alias(f"_opos_{i}")]
-    own = own.groupBy("_qid", "_qlat", "_qlng").agg(*own_aggs)
-
-    q = queries.select(*key_cols, F.col(id_col).alias("_qid"), F.col(lat).alias("_qlat"),
-                       F.col(lng).alias("_qlng"))
-    out = q.join(near, ["_qlat", "_qlng"], "left").join(own, ["_qid", "_qlat", "_qlng"], "left")
+    own = own.groupBy("_qid", "_qlat", "_qlng").agg(
+        *[F.sum(F.when(F.col("_d") < F.lit(float(r)), F.col("_sn")).otherwise(0)).alias(f"_oall_{i}")
+          for i, r in enumerate(radii)],
+        *[F.sum(F.when(F.col("_d") < F.lit(float(r)), F.col("_sp")).otherwise(0)).alias(f"_opos_{i}")
+          for i, r in enumerate(radii)])
+
+    q = queries.select(*key_cols, F.col(id_col).alias("_qid"), F.col(lat).cast("double").alias("_qlat"),
+                       F.col(lng).cast("double").alias("_qlng"))
+    out = q.join(whole, ["_qlat", "_qlng"], "left").join(edge, ["_qlat", "_qlng"], "left") \
+        .join(own, ["_qid", "_qlat", "_qlng"], "left")
     cols = [F.col(c) for c in key_cols]
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
     for i in range(len(radii)):
-        t = (F.coalesce(F.col(f"_all_{i}"), F.lit(0)) - F.coalesce(F.col(f"_oall_{i}"), F.lit(0))).cast("bigint")
-        p = (F.coalesce(F.col(f"_pos_{i}"), F.lit(0)) - F.coalesce(F.col(f"_opos_{i}"), F.lit(0))).cast("bigint")
+        t = (z(f"_wall_{i}") + z(f"_eall_{i}") - z(f"_oall_{i}")).cast("bigint")
+        p = (z(f"_wpos_{i}") + z(f"_epos_{i}") - z(f"_opos_{i}")).cast("bigint")
         cols += [(t > 0).alias(f"thr_{i}"), t.alias(f"tcount_{i}"), p.alias(f"ip_{i}")]
     return out.select(*cols)

@@ -39,6 +39,11 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_auctions(_auctions(spark, data_dir))
 
 
+def clean_stored(spark: SparkSession, data_dir: str, job: str = "clean_auctions") -> DataFrame:
+    """Clean sales written once as a table, for jobs that read them in several branches of one plan."""
+    return write_and_reload(clean(spark, data_dir), f"{run_folder(spark, job)}/clean")
+
+
 def p_bin(price) -> F.Column:
     """Right-closed price bands: 0 up to 5,000, 1 up to 20,000, 2 above."""
     p = F.col(price) if isinstance(price, str) else price
@@ -179,7 +184,7 @@ def auctions_in_box(spark: SparkSession, data_dir: str, lat0: str = "42.38", lng
 
 def auction_radius_neighbors(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Per clean sale: how many clean sales of another parcel lie closer than ``threshold`` miles."""
-    c = clean(spark, data_dir)
+    c = clean_stored(spark, data_dir)
     r = radius_counts(c, c, [threshold])
     return r.select("parcelid", "closingdate", F.col("thr_0").alias("any_within"),
                     F.col("tcount_0").alias("n_within"), F.col("ip_0").alias("n_investor"))
@@ -187,7 +192,7 @@ def auction_radius_neighbors(spark: SparkSession, data_dir: str, threshold: floa
 
 def multi_radius_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour counts within 0.1, 0.2 and 0.5 miles, overall and investor-only, against all clean sales."""
-    c = clean(spark, data_dir)
+    c = clean_stored(spark, data_dir)
     return radius_counts(c, c, RADII)
 
 
@@ -242,7 +247,7 @@ def neighborhood_rate_null_band(spark: SparkSession, data_dir: str, draws: int =
     sales (ranked in buckets, see ``seeded_rank``), and the share of the first n rows is
     read off the ranks of the investor rows, summed per neighbourhood size.
     """
-    c = clean(spark, data_dir).select("parcelid", "closingdate", "neighborhood", "label")
+    c = clean_stored(spark, data_dir).select("parcelid", "closingdate", "neighborhood", "label")
     rates = c.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"))
     p = c.agg(F.avg("label")).first()[0]
     sizes = sorted(r[0] for r in rates.select("n").distinct().collect())

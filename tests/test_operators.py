@@ -159,3 +159,29 @@ def test_wav_decode_and_spectrogram_shape():
         assert False
     except (ValueError, struct.error):
         pass
+
+
+def test_radius_counts_dense_spots_and_antimeridian(spark):
+    # Made-up sales: a dense block, a hot spot of identical coordinates, a far northern
+    # group and a pair straddling the antimeridian.
+    rng = np.random.default_rng(21)
+    rows = []
+    for i in range(400):
+        rows.append((f"D{i}", "2021-01-01", float(round(40.0 + rng.random() * 0.01, 6)),
+                     float(round(-75.0 + rng.random() * 0.012, 6)), int(rng.random() < 0.3)))
+    rows += [(f"H{i % 7}", f"2021-02-{1 + i % 20:02d}", 40.005, -74.994, i % 2) for i in range(60)]
+    rows += [(f"N{i}", "2021-01-01", float(70.0 + rng.random() * 0.004), float(20.0 + rng.random() * 0.02), 1)
+             for i in range(30)]
+    rows += [("E1", "2021-01-01", 10.0, 179.9995, 1), ("E2", "2021-01-01", 10.0, -179.9995, 0)]
+    df = spark.createDataFrame(rows, "parcelid string, closingdate string, latitude double, longitude double, label int")
+    got = {(r.parcelid, r.closingdate): r for r in radius_counts(df, df, [0.1, 0.2, 0.5]).collect()}
+    arr = np.array([(r[2], r[3]) for r in rows])
+    lab = np.array([r[4] for r in rows])
+    for r in rows[::7] + rows[-32:]:
+        d = vincenty_miles_np(np.full(len(rows), r[2]), np.full(len(rows), r[3]), arr[:, 0], arr[:, 1])
+        other = np.array([x[0] != r[0] for x in rows])
+        for k, rad in enumerate([0.1, 0.2, 0.5]):
+            m = (d < rad) & other
+            assert got[(r[0], r[1])][f"tcount_{k}"] == m.sum(), (r, rad)
+            assert got[(r[0], r[1])][f"ip_{k}"] == (m & (lab == 1)).sum()
+    assert got[("E1", "2021-01-01")].tcount_0 == 1
