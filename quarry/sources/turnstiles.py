@@ -53,13 +53,23 @@ def conform_columns(df: DataFrame, schema: T.StructType,
 def read_turnstile_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """All weekly audit CSV files as one table under the declared schema.
 
-    Headers may be padded or upper-case and the first may be ``C/A``; matching is by
-    trimmed, lower-cased name, never by position. Text is kept exactly as given.
+    Headers may be padded or upper-case, ordered differently from week to week, and the
+    first may be ``C/A``; each file is matched by its own trimmed, lower-cased header
+    names, never by position, and the weeks are combined by name. Text is kept exactly
+    as given. (A single multi-file CSV read would apply the first file's header to all.)
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(paths))
-    return conform_columns(raw, TURNSTILE_SCHEMA, HEADER_ALIASES)
+    frames = []
+    for path in paths:
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
+        frames.append(conform_columns(raw, TURNSTILE_SCHEMA, HEADER_ALIASES))
+    if not frames:
+        return spark.createDataFrame([], TURNSTILE_SCHEMA)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def read_turnstile_table(spark: SparkSession, path: str) -> DataFrame:
