@@ -59,19 +59,16 @@ def lyrics_year_range_scan(spark: SparkSession, data_dir: str, min_year: int = M
     return seeded_rank(rows, [], ["id"], seed).where(F.col("_rank") <= sample_size).select("id", "year", "lyrics")
 
 
-def song_field_lookup(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
-    """Song, artist and year for the requested ids (unknown ids give no row, repeats one row).
+def song_field_lookup(spark: SparkSession, data_dir: str, ids) -> DataFrame:
+    """Song, artist and year for the requested ids (a list or a one-column DataFrame of ids).
 
-    Without ``ids``, every 50th id in id order plus one unknown id is requested.
+    Unknown ids give no row and an id requested twice gives one row; the request is a
+    semi join, so the request list may be as large as the catalogue.
     """
     songs = _lyrics(spark, data_dir)
-    if ids is None:
-        w = Window.orderBy("id")
-        req = songs.select("id").withColumn("_i", F.row_number().over(w)).where((F.col("_i") - 1) % 50 == 0) \
-            .select("id").unionByName(spark.createDataFrame([("not-a-song-id",)], "id string"))
-    else:
-        req = spark.createDataFrame([(i,) for i in ids], "id string")
-    return songs.join(req.distinct(), "id", "left_semi").select("id", "song", "artist", "year")
+    req = ids if isinstance(ids, DataFrame) else spark.createDataFrame([(i,) for i in ids], "id string")
+    req = req.select(F.col(req.columns[0]).cast("string").alias("id"))
+    return songs.join(req, "id", "left_semi").select("id", "song", "artist", "year")
 
 
 def lyrics_pattern_filter(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR,

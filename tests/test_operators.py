@@ -185,3 +185,15 @@ def test_radius_counts_dense_spots_and_antimeridian(spark):
             assert got[(r[0], r[1])][f"tcount_{k}"] == m.sum(), (r, rad)
             assert got[(r[0], r[1])][f"ip_{k}"] == (m & (lab == 1)).sum()
     assert got[("E1", "2021-01-01")].tcount_0 == 1
+
+
+def test_exclusive_running_sum_matches_python(spark):
+    from quarry.operators.ordering import exclusive_running_sum
+    rng = np.random.default_rng(4)
+    rows = [(f"k{int(x):05d}", int(v)) for x, v in zip(rng.permutation(3000), rng.integers(0, 9, 3000))]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(13)
+    got = {r.k: r._before for r in exclusive_running_sum(df, ["k"], "v").collect()}
+    total = 0
+    for k, v in sorted(rows):
+        assert got[k] == total
+        total += v
