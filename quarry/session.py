@@ -85,6 +85,24 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def stored(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` once into the shared checkpoint folder and continue from it.
+
+    Used to cut lineage in loops. The plan is cached while the reliable checkpoint is
+    written, so it is computed once (a bare ``checkpoint()`` would compute it a second
+    time for the write); the returned frame reads the checkpoint, which survives lost
+    executors, and the cache is released at once.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        run_folder(df.sparkSession, label)
+    df.persist()
+    try:
+        out = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    return out
+
+
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
