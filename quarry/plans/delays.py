@@ -9,6 +9,7 @@ added to that actual time.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -266,32 +267,73 @@ def delay_regression(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, o
     return res.select("model", "split", "n", "p", "mse", "rmse", "mae", "r2", "adj_r2")
 
 
+def _fold_grams(t, cats: list[str], nums: list[str], levels: dict, y: str = "late_arr"):
+    """Per fold, the Gram matrix of [1, all category indicators, numeric columns] and X'y, y'y, n.
+
+    One aggregate grouped by fold; every candidate design is a subset of these columns.
+    """
+    names = ["_one"] + [f"{c}={lv}" for c in cats for lv in levels[c]] + list(nums)
+    xs = [F.lit(1.0)] + [F.when(F.col(c) == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0))
+                         for c in cats for lv in levels[c]] + [F.col(c).cast("double") for c in nums]
+    p = len(xs)
+    yy = F.col(y).cast("double")
+    aggs = [F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [F.sum(xs[i] * yy).alias(f"b_{i}") for i in range(p)]
+    aggs += [F.sum(yy * yy).alias("yy"), F.count(F.lit(1)).alias("n")]
+    out = {}
+    for row in t.groupBy("fold").agg(*aggs).collect():
+        g = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                g[i, j] = g[j, i] = row[f"g_{i}_{j}"] or 0.0
+        out[row["fold"]] = (g, np.array([row[f"b_{i}"] or 0.0 for i in range(p)]), row["yy"] or 0.0, row["n"])
+    return names, out
+
+
 def delay_feature_set_cv(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
                          out_dir: str | None = None) -> DataFrame:
     """Cross-validated RMSE per fold (and their mean as fold -1) for each candidate feature set.
 
-    The folded rows are written once; every fit then reads that table (one Gram-matrix
-    aggregate per fit).
+    One aggregate gives each fold's Gram matrix over all candidate columns. A fold's fit
+    uses the other folds' summed Gram restricted to its design (levels seen in the fitting
+    rows, first dropped), and its held-out RMSE follows from the fold's own sums:
+    ||y - Xb||^2 = y'y - 2 b'X'y + b'X'Xb (an unseen level contributes nothing).
     """
     out = out_dir or run_folder(spark, "delay_feature_set_cv")
     t = balanced_folds(trimmed(spark, data_dir), k, None, ["f_num", "date", "late_arr", "late_land", "taxi_act"], seed)
     t = write_and_reload(t, f"{out}/folds")
+    cats = sorted({c for cs, _ in FEATURE_SETS.values() for c in cs})
+    nums = sorted({c for _, ns in FEATURE_SETS.values() for c in ns})
+    present = {}
+    for row in t.groupBy("fold").agg(*[F.collect_set(c).alias(c) for c in cats]).collect():
+        present[row["fold"]] = {c: set(row[c]) for c in cats}
+    levels = {c: sorted(set().union(*[present[f][c] for f in present])) for c in cats}
+    names, grams = _fold_grams(t, cats, nums, levels)
+    index = {n: i for i, n in enumerate(names)}
     rows = []
-    for fold in range(k):
-        train = t.where(F.col("fold") != fold)
-        test = t.where(F.col("fold") == fold)
-        for name, (cats, nums) in FEATURE_SETS.items():
-            m = fit_ols(train, "late_arr", cats, nums)
-            r = test.agg(F.count(F.lit(1)).alias("n"),
-                         F.sqrt(F.avg(F.pow(F.col("late_arr") - m.predict(), 2))).alias("rmse")).first()
-            rows.append((name, fold, int(r["n"]), r["rmse"]))
-    means = {}
-    for name, fold, n, rmse in rows:
-        means.setdefault(name, []).append(rmse)
-    for name, vals in means.items():
-        ok = [v for v in vals if v is not None]
+    for name, (scats, snums) in FEATURE_SETS.items():
+        fold_rmse = []
+        for fold in range(k):
+            fit_folds = [f for f in grams if f != fold]
+            cols = [index["_one"]]
+            for c in scats:
+                seen = sorted(set().union(*[present[f][c] for f in fit_folds]))
+                cols += [index[f"{c}={lv}"] for lv in seen[1:]]
+            cols += [index[c] for c in snums]
+            g = sum(grams[f][0] for f in fit_folds)[np.ix_(cols, cols)]
+            b = sum(grams[f][1] for f in fit_folds)[cols]
+            n_test = grams[fold][3] if fold in grams else 0
+            rmse = None
+            if np.linalg.matrix_rank(g) == len(cols) and n_test:
+                beta = np.linalg.solve(g, b)
+                gf, bf, yy = grams[fold][0][np.ix_(cols, cols)], grams[fold][1][cols], grams[fold][2]
+                sse = yy - 2.0 * float(beta @ bf) + float(beta @ gf @ beta)
+                rmse = float(np.sqrt(max(sse, 0.0) / n_test))
+            rows.append((name, fold, int(n_test), rmse))
+            fold_rmse.append(rmse)
+        ok = [v for v in fold_rmse if v is not None]
         rows.append((name, -1, sum(r[2] for r in rows if r[0] == name and r[1] >= 0),
-                     sum(ok) / len(ok) if len(ok) == len(vals) and ok else None))
+                     sum(ok) / len(ok) if ok and len(ok) == len(fold_rmse) else None))
     return spark.createDataFrame(rows, "feature_set string, fold int, n_test bigint, rmse double")
 
 

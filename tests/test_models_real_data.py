@@ -48,3 +48,20 @@ def test_null_band_permutation_law(spark, sf001):
         assert abs(r.perm_rate - p) <= 4 * math.sqrt(p * (1 - p) / (200 * r.n)) + 1e-12
         assert abs(r.low - (p - 2 * math.sqrt(p * (1 - p) / r.n))) < 1e-12
         assert r.outside == (r.rate < r.low or r.rate > r.high)
+
+
+def test_feature_set_cv_matches_per_fold_refits(spark, sf001, tmp_path):
+    from quarry.operators.regression import fit_ols
+    from quarry.operators.sampling import balanced_folds
+    got = {(r.feature_set, r.fold): r for r in delays.delay_feature_set_cv(spark, sf001, out_dir=str(tmp_path)).collect()}
+    t = balanced_folds(delays.trimmed(spark, sf001), 5, None, ["f_num", "date", "late_arr", "late_land", "taxi_act"], 42).cache()
+    for name, (cats, nums) in delays.FEATURE_SETS.items():
+        vals = []
+        for fold in range(5):
+            m = fit_ols(t.where(F.col("fold") != fold), "late_arr", cats, nums)
+            r = t.where(F.col("fold") == fold).agg(F.count(F.lit(1)).alias("n"),
+                                                   F.sqrt(F.avg(F.pow(F.col("late_arr") - m.predict(), 2))).alias("e")).first()
+            assert got[(name, fold)].n_test == r["n"] and abs(got[(name, fold)].rmse - r["e"]) < 1e-6
+            vals.append(r["e"])
+        assert abs(got[(name, -1)].rmse - sum(vals) / 5) < 1e-6
+        assert got[(name, -1)].n_test == t.count()
