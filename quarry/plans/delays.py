@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import minutes_between
 from quarry.operators.profile import box_stats, equal_width_histogram, pearson_pairs
-from quarry.operators.regression import LinearModel, fit_levels, fit_ols, regression_metrics
+from quarry.operators.regression import LinearModel, fit_levels, fit_ols
 from quarry.operators.sampling import balanced_folds
 from quarry.session import read_table, run_folder, write_and_reload
 from quarry.sources.pages import latest_fetch, parse_pages
@@ -233,11 +233,35 @@ def delay_one_hot(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> D
     return t.select("f_num", "date", "late_arr", "is_train", feats.alias("features"))
 
 
+def fit_feature_sets(train: DataFrame, y: str = "late_arr") -> dict[str, LinearModel]:
+    """OLS for every candidate feature set from one Gram aggregate over a superset design.
+
+    Levels come from the fitting rows (one aggregate); each set's normal equations are a
+    sub-matrix of the shared Gram matrix, so all sets cost two passes over the rows.
+    """
+    cats = sorted({c for cs, _ in FEATURE_SETS.values() for c in cs})
+    nums = sorted({c for _, ns in FEATURE_SETS.values() for c in ns})
+    seen = train.agg(*[F.collect_set(c).alias(c) for c in cats]).first()
+    levels = {c: sorted(v for v in (seen[c] or []) if v is not None) for c in cats}
+    names, grams = _fold_grams(train.withColumn("fold", F.lit(0)), cats, nums, levels, y)
+    index = {n: i for i, n in enumerate(names)}
+    models = {}
+    for name, (scats, snums) in FEATURE_SETS.items():
+        m = LinearModel(scats, snums, {c: levels[c] for c in scats})
+        if 0 in grams:
+            g, b = grams[0][0], grams[0][1]
+            cols = [index["_one"]] + [index[f"{c}={lv}"] for c in scats for lv in levels[c][1:]] + \
+                [index[c] for c in snums]
+            sub = g[np.ix_(cols, cols)]
+            if np.linalg.matrix_rank(sub) == len(cols):
+                m.coef = [float(v) for v in np.linalg.solve(sub, b[cols])]
+        models[name] = m
+    return models
+
+
 def _fit_and_score(train: DataFrame, scored: DataFrame, y: str = "late_arr") -> tuple[dict, DataFrame]:
     """Fit every feature set on ``train``; add one prediction column per model to ``scored``."""
-    models = {}
-    for name, (cats, nums) in FEATURE_SETS.items():
-        models[name] = fit_ols(train, y, cats, nums)
+    models = fit_feature_sets(train, y)
     mean = train.agg(F.avg(y)).first()[0]
     out = scored
     for name, m in models.items():
@@ -246,8 +270,31 @@ def _fit_and_score(train: DataFrame, scored: DataFrame, y: str = "late_arr") ->
     return models, out
 
 
+def _all_metrics(scored: DataFrame, models: dict, y: str = "late_arr") -> DataFrame:
+    """n, p, mse, rmse, mae, r2 and adjusted r2 of every model per split, in one aggregate."""
+    names = list(models) + ["mean"]
+    yy = F.col(y).cast("double")
+    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(yy).alias("vy")]
+    for nm in names:
+        err = yy - F.col(f"pred_{nm}")
+        aggs += [F.avg(err * err).alias(f"mse_{nm}"), F.avg(F.abs(err)).alias(f"mae_{nm}")]
+    rows = []
+    for r in scored.groupBy("split").agg(*aggs).collect():
+        for nm in names:
+            p = models[nm].n_features if nm in models else 0
+            mse, mae, n, vy = r[f"mse_{nm}"], r[f"mae_{nm}"], r["n"], r["vy"]
+            r2 = (1.0 - mse / vy) if (mse is not None and vy) else None
+            adj = (1.0 - (1.0 - r2) * (n - 1) / (n - p - 1)) if (r2 is not None and n - p - 1 > 0) else None
+            rows.append((nm, r["split"], n, p, mse, None if mse is None else float(np.sqrt(mse)), mae, r2, adj))
+    return scored.sparkSession.createDataFrame(
+        rows, "model string, split string, n bigint, p int, mse double, rmse double, mae double, r2 double, adj_r2 double")
+
+
 def delay_regression(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, out_dir: str | None = None) -> DataFrame:
-    """OLS lateness models per feature set, fitted on training dates; hold-out metrics against the train mean."""
+    """OLS lateness models per feature set, fitted on training dates; hold-out metrics against the train mean.
+
+    All sets are fitted from one Gram aggregate and scored in one metrics aggregate.
+    """
     out = out_dir or run_folder(spark, "delay_regression")
     t = trimmed(spark, data_dir).withColumn(
         "split", F.when(F.col("date") <= F.lit(cutoff).cast("date"), "train").otherwise("test"))
@@ -256,15 +303,7 @@ def delay_regression(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, o
     spark.createDataFrame([(k, m.to_json()) for k, m in models.items()], "model string, spec string") \
         .write.mode("overwrite").json(f"{out}/models")
     scored.where(F.col("split") == "test").write.mode("overwrite").parquet(f"{out}/test_predictions")
-    parts = []
-    for name in list(FEATURE_SETS) + ["mean"]:
-        p = models[name].n_features if name in models else 0
-        parts.append(regression_metrics(scored, "late_arr", f"pred_{name}", ["split"], p)
-                     .withColumn("model", F.lit(name)))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res.select("model", "split", "n", "p", "mse", "rmse", "mae", "r2", "adj_r2")
+    return _all_metrics(scored, models)
 
 
 def _fold_grams(t, cats: list[str], nums: list[str], levels: dict, y: str = "late_arr"):
