@@ -59,3 +59,29 @@ def test_multi_radius_features_equal_all_pairs(spark, data_root):
         for k, rad in enumerate([0.1, 0.2, 0.5]):
             m = (d < rad) & other
             assert (g[f"tcount_{k}"], g[f"ip_{k}"], g[f"thr_{k}"]) == (m.sum(), (m & (lab == 1)).sum(), bool(m.any()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_anomaly_context_equals_python_walk(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    rows = con.execute(turnstiles.CLEAN_READINGS_CTE + """
+        SELECT control_area, unit, scp, station, ts, entries_delta, exits_delta FROM deltas
+        ORDER BY control_area, unit, scp, station, ts, entries, exits, linename, division, "desc", date, time""").fetchall()
+    want = {}
+    devices = {}
+    for r in rows:
+        devices.setdefault(r[:4], []).append(r)
+    for dev, rs in devices.items():
+        kinds = [("drop" if (e < -3000 or x < -3000) else "spike" if (e > 8000 or x > 8000) else None) for *_, e, x in rs]
+        anomalous = [i for i, kd in enumerate(kinds) if kd]
+        for i, r in enumerate(rs):
+            near = [a for a in anomalous if abs(a - i) <= 2]
+            if near:
+                best = min(near, key=lambda a: (abs(a - i), a))
+                want[(dev, r[4])] = (kinds[i], i - best)
+    got = {((r.control_area, r.unit, r.scp, r.station), r.ts): (r.kind, r.offset)
+           for r in turnstiles.counter_anomaly_context(spark, data).collect()}
+    assert got == want
