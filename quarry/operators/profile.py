@@ -37,10 +37,12 @@ def complete_grid(spark: SparkSession, stats: DataFrame, keys: dict[str, list],
     return out
 
 
-def equal_width_histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float) -> DataFrame:
+def equal_width_histogram(df: DataFrame, value: str, bins: int, lo: float, hi: float,
+                          group_col: str | None = None) -> DataFrame:
     """``bin, lower, upper, count`` over ``bins`` equal bins of [lo, hi]; the top edge is in the last bin.
 
-    Values outside the range are not counted; empty bins are listed with count 0.
+    Values outside the range are not counted; empty bins are listed with count 0. With
+    ``group_col`` (for example a class label) there is one histogram per group value.
     """
     if bins <= 0 or not hi > lo:
         raise ValueError("need bins > 0 and hi > lo")
@@ -52,16 +54,23 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, lo: float, hi: f
     b = F.when(v < lower, b - 1).otherwise(b)
     upper = (b + 1).cast("double") * F.lit(step) + F.lit(lo)
     b = F.when((v >= upper) & (b != bins - 1), b + 1).otherwise(b)
+    keys = [group_col] if group_col else []
     counts = (df.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-              .groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+              .groupBy(*keys, b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     spark = df.sparkSession
-    edges = spark.range(bins).select(
-        F.col("id").cast("int").alias("bin"),
+    if group_col:
+        # One histogram per group value: each group lists every bin number.
+        slots = df.select(group_col).distinct().select(
+            group_col, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("id"))
+    else:
+        slots = spark.range(bins)
+    edges = slots.select(
+        *keys, F.col("id").cast("int").alias("bin"),
         (F.col("id").cast("double") * F.lit(step) + F.lit(lo)).alias("lower"),
         F.when(F.col("id") == bins - 1, F.lit(float(hi)))
         .otherwise((F.col("id") + 1).cast("double") * F.lit(step) + F.lit(lo)).alias("upper"))
-    return (edges.join(counts, "bin", "left")
-            .select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+    return (edges.join(counts, [*keys, "bin"], "left")
+            .select(*keys, "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
 def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -109,16 +118,19 @@ def pearson_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     return spark.createDataFrame(out, "a string, b string, corr double")
 
 
-def column_profile(df: DataFrame) -> DataFrame:
+def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: rows, non-null values, distinct non-null values, smallest and largest value as text.
 
-    All columns are profiled in one aggregate pass.
+    All columns are profiled in one aggregate pass. Exact distinct counts expand the rows
+    once per column; ``approx=True`` uses HyperLogLog++ sketches (relative error ``rsd``)
+    that merge map-side, for very wide or very large tables.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in cols:
+        distinct = F.approx_count_distinct(F.col(f"`{c}`"), rsd) if approx else F.count_distinct(F.col(f"`{c}`"))
         aggs += [F.count(F.col(f"`{c}`")).alias(f"nn_{c}"),
-                 F.count_distinct(F.col(f"`{c}`")).alias(f"d_{c}"),
+                 distinct.alias(f"d_{c}"),
                  F.min(F.col(f"`{c}`")).cast("string").alias(f"min_{c}"),
                  F.max(F.col(f"`{c}`")).cast("string").alias(f"max_{c}")]
     wide = df.agg(*aggs)

@@ -42,6 +42,24 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                        else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_auctions_csv(spark, paths: list[str]) -> DataFrame:
+    """Sales CSV files under the declared schema, matched by trimmed, lower-cased header names.
+
+    Each file is read with its own header; values are cast with ``try_cast`` so bad text
+    becomes null and is then rejected or kept by the NOT NULL rules of ``split_rejects``.
+    """
+    frames = []
+    for path in paths:
+        raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True) \
+            .option("escape", '"').csv(path)
+        renamed = raw.select(*[F.col(f"`{c}`").alias(c.strip().lower()) for c in raw.columns])
+        frames.append(conform(renamed, AUCTION_SCHEMA))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejects): NOT NULL columns present and price parseable; rejects carry a reason."""
     reason = F.lit(None).cast("string")

@@ -114,3 +114,28 @@ def test_chunk_catalog_numbers_clips_in_path_order(spark, tmp_path):
 def test_rescale_db(spark):
     df = spark.createDataFrame([([-80.0, -40.0, 0.0],)], "v array<float>")
     assert df.select(audio.rescale_db(F.col("v"))).first()[0] == [-1.0, 0.0, 1.0]
+
+
+def test_sales_csv_read_matches_table(spark, data_root, tmp_path):
+    import duckdb
+    from quarry.sources.auctions import AUCTION_SCHEMA, conform, read_auctions_csv, split_rejects
+    src = os.path.join(data_root, "odd", "auctions.parquet")
+    cols = ", ".join(f'"{f.name}" AS "  {f.name.upper()} "' for f in AUCTION_SCHEMA.fields)
+    duckdb.sql(f"COPY (SELECT {cols} FROM read_parquet('{src}')) TO '{tmp_path / 'sales.csv'}' (HEADER, DELIMITER ',')")
+    from_csv = read_auctions_csv(spark, [str(tmp_path / "sales.csv")])
+    from_table = conform(spark.read.parquet(src), AUCTION_SCHEMA)
+    assert sorted(from_csv.collect(), key=repr) == sorted(from_table.collect(), key=repr)
+    ok, bad = split_rejects(from_csv)
+    assert ok.count() + bad.count() == from_table.count()
+
+
+def test_profile_approx_and_grouped_histogram(spark):
+    from quarry.operators.profile import column_profile, equal_width_histogram
+    df = spark.createDataFrame([(i % 7, float(i), "a" if i % 2 else None) for i in range(100)], "k int, v double, s string")
+    exact = {r.column: r.distinct for r in column_profile(df).collect()}
+    approx = {r.column: r.distinct for r in column_profile(df, approx=True).collect()}
+    assert exact == {"k": 7, "v": 100, "s": 1} and abs(approx["v"] - 100) <= 3 and approx["k"] == 7
+    h = equal_width_histogram(df, "v", 4, 0.0, 99.0, group_col="k").collect()
+    assert len(h) == 7 * 4 and sum(r["count"] for r in h) == 100
+    for k in range(7):
+        assert sum(r["count"] for r in h if r.k == k) == len([i for i in range(100) if i % 7 == k])
