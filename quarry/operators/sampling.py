@@ -19,7 +19,11 @@ DEFAULT_BUCKETS = 1024
 
 def seeded_rank(df: DataFrame, group_cols: list[str], key_cols: list[str], seed: int | str,
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``_rank`` (1-based rank in seeded random order within the group) and ``_group_n``."""
+    """Add ``_rank`` (1-based rank in seeded random order within the group) and ``_group_n``.
+
+    Ranking many small groups needs no buckets, so pass a small ``buckets`` there; a few
+    large groups (classes, draws) use many.
+    """
     u = seeded_uniform(seed, *key_cols)
     df = df.withColumn("_u", u).withColumn(
         "_bucket", F.least(F.floor(F.col("_u") * buckets).cast("int"), F.lit(buckets - 1)))
@@ -31,9 +35,9 @@ def seeded_rank(df: DataFrame, group_cols: list[str], key_cols: list[str], seed:
                .drop("_bn"))
     local = Window.partitionBy(*group_cols, "_bucket").orderBy("_u", *key_cols)
     ranked = df.withColumn("_local", F.row_number().over(local))
-    # The offsets table has (groups x buckets) rows: a small broadcast side.
-    out = ranked.join(F.broadcast(offsets), [*group_cols, "_bucket"]) if group_cols \
-        else ranked.join(F.broadcast(offsets), ["_bucket"])
+    # The offsets table has at most (groups x buckets) rows; adaptive execution broadcasts
+    # it when its measured size is small and shuffles it otherwise.
+    out = ranked.join(offsets, [*group_cols, "_bucket"])
     return (out.withColumn("_rank", (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_u", "_bucket", "_offset", "_local"))
 
