@@ -68,3 +68,53 @@ def test_term_counts_and_tfidf_from_tokens(spark, sf001):
         for t, v in ws.items():
             assert abs(tf[(d, t)] - v / norm) < 1e-12
     assert len(tf) == len(want)
+
+
+def _lev(a, b):
+    d = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        prev, d[0] = d[0], i
+        for j, cb in enumerate(b, 1):
+            prev, d[j] = d[j], min(d[j] + 1, d[j - 1] + 1, prev + (ca != cb))
+    return d[-1]
+
+
+def test_spelling_on_real_unknown_words(spark, sf001):
+    from quarry.operators import text as T
+    lex = [r.word for r in spark.read.parquet(os.path.join(sf001, "lexicon.parquet")).select("word").distinct().collect()]
+    known = set(lex) | set(T.KNOWN_EXCEPTIONS)
+    songs = spark.read.parquet(os.path.join(sf001, "lyrics.parquet")).where(F.col("lyrics").isNotNull())
+    words = sorted({r.w for r in T.explode_words(songs, "id", F.col("lyrics")).select(F.lower("word").alias("w")).distinct().collect()})
+    unknown = [w for w in words if w not in known][:: max(1, len(words) // 400)][:25]
+    assert unknown
+    lx = spark.createDataFrame([(w,) for w in lex], "word string")
+    got = {r.word: (r.best, r.distance) for r in
+           T.nearest_lexicon_words(spark.createDataFrame([(w,) for w in unknown], "word string"), lx).collect()}
+    for w in unknown:
+        best = min((_lev(w, c), c) for c in lex if abs(len(c) - len(w)) <= 2)
+        if best[0] <= 2:
+            assert got[w] == (best[1], best[0]), w
+        else:
+            assert w not in got
+
+
+def test_ingest_quarantine_reasons(spark, data_root, tmp_path):
+    import duckdb
+    from quarry.plans import turnstiles
+    data = os.path.join(data_root, "odd")
+    clean = turnstiles.turnstile_ingest(spark, data, out_dir=str(tmp_path)).count()
+    q = spark.read.parquet(str(tmp_path / "quarantine"))
+    got = {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW turnstile_log AS SELECT * FROM read_parquet('{os.path.join(data, 'turnstile_log.parquet')}')")
+    nulls = con.execute("SELECT count(*) FROM turnstile_log WHERE entries IS NULL OR exits IS NULL").fetchone()[0]
+    bad_ts = con.execute("""SELECT count(*) FROM turnstile_log WHERE entries IS NOT NULL AND exits IS NOT NULL
+                             AND try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S') IS NULL""").fetchone()[0]
+    conflicts, distinct_ok = con.execute("""
+        WITH v AS (SELECT DISTINCT * FROM turnstile_log WHERE entries IS NOT NULL AND exits IS NOT NULL
+                   AND try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S') IS NOT NULL),
+        k AS (SELECT *, count(*) OVER (PARTITION BY control_area, unit, scp, station,
+                                      try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S')) AS c FROM v)
+        SELECT count(*) FILTER (WHERE c > 1), count(*) FILTER (WHERE c = 1) FROM k""").fetchone()
+    assert got.get("null counter", 0) == nulls and got.get("bad date or time", 0) == bad_ts
+    assert got.get("conflicting duplicate", 0) == conflicts and clean == distinct_ok
