@@ -65,3 +65,32 @@ def test_feature_set_cv_matches_per_fold_refits(spark, sf001, tmp_path):
             vals.append(r["e"])
         assert abs(got[(name, -1)].rmse - sum(vals) / 5) < 1e-6
         assert got[(name, -1)].n_test == t.count()
+
+
+def test_feature_table_uses_training_rows_only(spark, sf001, tmp_path):
+    from quarry.functions.geo import vincenty_miles_np
+    feats = auctions.build_feature_table(spark, sf001, out_dir=str(tmp_path)).collect()
+    clean = {(r.parcelid, r.closingdate): r for r in auctions.clean(spark, sf001).collect()}
+    train = [r for r in feats if r.is_train]
+    lat = np.array([clean[(r.parcelid, r.closingdate)].latitude for r in train])
+    lng = np.array([clean[(r.parcelid, r.closingdate)].longitude for r in train])
+    lab = np.array([r.label for r in train])
+    pid = np.array([r.parcelid for r in train])
+    rates = {}
+    for r in train:
+        nb = clean[(r.parcelid, r.closingdate)].neighborhood
+        rates.setdefault(nb, []).append(r.label)
+    bounds = [0, 0.1, 0.25, 0.33, 0.45, 0.75]
+    for r in feats[::4]:
+        c = clean[(r.parcelid, r.closingdate)]
+        d = vincenty_miles_np(np.full(len(train), c.latitude), np.full(len(train), c.longitude), lat, lng)
+        other = pid != r.parcelid
+        for k, rad in enumerate([0.1, 0.2, 0.5]):
+            m = (d < rad) & other
+            assert (r[f"tcount_{k}"], r[f"ip_{k}"]) == (m.sum(), (m & (lab == 1)).sum())
+        if c.neighborhood in rates:
+            rate = sum(rates[c.neighborhood]) / len(rates[c.neighborhood])
+            assert r.nbin == max(sum(1 for b in bounds if b < rate) - 1, 0)
+        else:
+            assert r.nbin == 3
+        assert r.p_bin == (0 if c.price <= 5000 else 1 if c.price <= 20000 else 2)
