@@ -197,3 +197,37 @@ def test_exclusive_running_sum_matches_python(spark):
     for k, v in sorted(rows):
         assert got[k] == total
         total += v
+
+
+def test_mel_spectrogram_matches_naive_definition():
+    sr, n_fft, hop, n_mels = 22050, 2048, 1024, 128
+    t = np.arange(CLIP_SAMPLES) / sr
+    # Made-up test signal: a chirp with a little noise.
+    y = (0.4 * np.sin(2 * np.pi * (200 + 900 * t) * t) + 0.01 * np.random.default_rng(0).standard_normal(len(t)))
+
+    def hz_to_mel(f):
+        return 3 * f / 200 if f < 1000 else 15 + 27 * np.log(f / 1000) / np.log(6.4)
+
+    def mel_to_hz(m):
+        return 200 * m / 3 if m < 15 else 1000 * np.exp((m - 15) * np.log(6.4) / 27)
+    mels = np.linspace(hz_to_mel(0.0), hz_to_mel(sr / 2), n_mels + 2)
+    hz = np.array([mel_to_hz(m) for m in mels])
+    freqs = np.arange(n_fft // 2 + 1) * sr / n_fft
+    bank = np.zeros((n_mels, len(freqs)))
+    for i in range(n_mels):
+        for j, f in enumerate(freqs):
+            up = (f - hz[i]) / (hz[i + 1] - hz[i])
+            down = (hz[i + 2] - f) / (hz[i + 2] - hz[i + 1])
+            bank[i, j] = max(0.0, min(up, down)) * 2.0 / (hz[i + 2] - hz[i])
+    padded = np.pad(y, n_fft // 2, mode="reflect")
+    window = np.array([0.5 - 0.5 * np.cos(2 * np.pi * n / n_fft) for n in range(n_fft)])
+    frames = []
+    for k in range(1 + (len(padded) - n_fft) // hop):
+        seg = padded[k * hop:k * hop + n_fft] * window
+        frames.append(np.abs(np.fft.rfft(seg)) ** 2)
+    power = bank @ np.array(frames).T
+    db = 10 * np.log10(np.maximum(power, 1e-10)) - 10 * np.log10(power.max())
+    db = np.maximum(db, db.max() - 80)
+    got = mel_db(y.astype(np.float32))
+    assert got.shape == db.shape == (128, 108)
+    assert np.max(np.abs(got - db)) < 0.01
