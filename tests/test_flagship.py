@@ -85,3 +85,17 @@ def test_anomaly_context_equals_python_walk(spark, data_root, folder):
     got = {((r.control_area, r.unit, r.scp, r.station), r.ts): (r.kind, r.offset)
            for r in turnstiles.counter_anomaly_context(spark, data).collect()}
     assert got == want
+
+
+def test_station_locate_overrides_and_keeps_unlocated(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    base = {r.station_key: (r.latitude, r.longitude) for r in turnstiles.station_locate(spark, data).collect()}
+    missing = sorted(k for k, v in base.items() if v[0] is None)
+    located = sorted(k for k, v in base.items() if v[0] is not None)
+    assert missing and located
+    overrides = spark.createDataFrame([(missing[0], 40.5, -74.5), (located[0], None, -70.25)],
+                                      "name string, latitude double, longitude double")
+    got = {r.station_key: (r.latitude, r.longitude) for r in turnstiles.station_locate(spark, data, overrides).collect()}
+    assert set(got) == set(base)
+    assert got[missing[0]] == (40.5, -74.5)
+    assert got[located[0]] == (base[located[0]][0], -70.25)
