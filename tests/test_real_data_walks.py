@@ -118,3 +118,21 @@ def test_ingest_quarantine_reasons(spark, data_root, tmp_path):
         SELECT count(*) FILTER (WHERE c > 1), count(*) FILTER (WHERE c = 1) FROM k""").fetchone()
     assert got.get("null counter", 0) == nulls and got.get("bad date or time", 0) == bad_ts
     assert got.get("conflicting duplicate", 0) == conflicts and clean == distinct_ok
+
+
+def test_bigram_term_counts_from_tokens(spark, sf001):
+    docs = lyrics._present_docs(spark, sf001, (1965, 1975)).select("id")
+    toks = {r.id: r.tokens for r in lyrics.lyric_tokens(spark, sf001).join(docs, "id").collect()}
+    n = docs.count()
+    counts = {}
+    for d, t in toks.items():
+        grams = t + [f"{a} {b}" for a, b in zip(t, t[1:])]
+        counts[d] = Counter(grams)
+    df = Counter(g for c in counts.values() for g in c)
+    total = Counter()
+    for c in counts.values():
+        total.update(c)
+    vocab = set(sorted([g for g in total if df[g] <= 0.25 * n], key=lambda g: (-total[g], g))[:750])
+    want = {(d, g): c for d, cs in counts.items() for g, c in cs.items() if g in vocab}
+    got = {(r.id, r.term): r["count"] for r in lyrics.lyric_term_counts(spark, sf001, ngram=2).collect()}
+    assert got == want
