@@ -94,3 +94,19 @@ def test_feature_table_uses_training_rows_only(spark, sf001, tmp_path):
         else:
             assert r.nbin == 3
         assert r.p_bin == (0 if c.price <= 5000 else 1 if c.price <= 20000 else 2)
+
+
+def test_delay_one_hot_matches_python(spark, sf001):
+    rows = delays.trimmed(spark, sf001).collect()
+    train = [r for r in rows if str(r.date) <= "2024-04-15"]
+    levels = {c: sorted({getattr(r, c) for r in train}) for c in ("hour", "quarter", "weekday")}
+    want = {}
+    for r in rows:
+        feats = []
+        for c in ("hour", "quarter", "weekday"):
+            feats += [1 if getattr(r, c) == lv else 0 for lv in levels[c][1:]]
+        want.setdefault((r.f_num, r.date, r.late_arr), []).append((str(r.date) <= "2024-04-15", feats))
+    got = {}
+    for r in delays.delay_one_hot(spark, sf001).collect():
+        got.setdefault((r.f_num, r.date, r.late_arr), []).append((r.is_train, list(r.features)))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
