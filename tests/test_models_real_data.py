@@ -110,3 +110,22 @@ def test_delay_one_hot_matches_python(spark, sf001):
     for r in delays.delay_one_hot(spark, sf001).collect():
         got.setdefault((r.f_num, r.date, r.late_arr), []).append((r.is_train, list(r.features)))
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_standardize_uses_train_mean_and_population_std(spark, sf001, tmp_path):
+    feats = auctions.build_feature_table(spark, sf001, out_dir=str(tmp_path)).collect()
+    z = {(r.parcelid, r.closingdate): r.z for r in auctions.auction_standardize(spark, sf001).collect()}
+    train = [r for r in feats if r.is_train]
+    for i, c in enumerate(auctions.Z_COLUMNS):
+        vals = np.array([float(getattr(r, c)) for r in train])
+        m, s = vals.mean(), vals.std()
+        for r in feats[::25]:
+            want = 0.0 if s == 0 else (float(getattr(r, c)) - m) / s
+            assert abs(z[(r.parcelid, r.closingdate)][i] - want) < 1e-9
+
+
+def test_independent_split_share_law(spark):
+    from quarry.operators.sampling import independent_split
+    df = spark.range(20000).select(F.col("id").cast("string").alias("k"))
+    n_train = independent_split(df, ["k"], 0.8, seed=3).where(F.col("split") == "train").count()
+    assert abs(n_train - 0.8 * 20000) <= 4 * math.sqrt(0.16 * 20000)
