@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import slices
-from quarry.llm.tokens import PieceEncoder, read_tokenizer
+from quarry.llm.tokens import TextEncoder, read_tokenizer
 from quarry.session import read_table, run_folder, write_and_reload
 
 BUCKET_TOKENS = 4_000_000
@@ -78,7 +78,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 4096, end
     dtype = "<u2" if small else "<u4"
 
     def tokenize(batches):
-        encoder = PieceEncoder.of_worker(shared.value, key)
+        encoder = TextEncoder.of_worker(shared.value, key)
         for part in slices(batches):
             ids = [np.append(np.frombuffer(x, "<u4"), end_id).astype(dtype) for x in encoder.ids(part.column("text"))]
             yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import slices, worker_state
-from quarry.llm.tokens import PieceEncoder, read_tokenizer
+from quarry.llm.tokens import PieceCache, PieceEncoder, read_tokenizer
 from quarry.session import read_table
 
 
@@ -29,32 +29,22 @@ def vocabulary_lengths(definition: str) -> dict[str, int]:
     else:
         words = {t.removesuffix("</w>") for t in vocabulary if t.endswith("</w>")}
     plain = {w for w in words if w.isascii() and w.isalnum()}
-    return {w: len(ids) // 4 for w, ids in encoder.encode_pieces(plain).items()}
+    return {w: len(encoder.piece(w)) for w in plain}
 
 
 class TokenLengths:
-    """Counts tokens: known words from the two tiers, new ones through the tokenizer."""
+    """Counts tokens: frequent words from the broadcast table, others from the worker's cache."""
 
-    def __init__(self, definition: str, frequent: dict[str, int], limit: int = 500_000):
+    def __init__(self, definition: str, frequent: dict[str, int]):
         self.encoder = PieceEncoder(definition)
-        self.frequent = frequent
-        self.limit = limit + len(frequent)
-        self.known = dict(frequent)
+        self.known = PieceCache(lambda p: len(self.encoder.piece(p)), frequent)
 
     def count(self, texts: pa.Array) -> list[int]:
-        encoder = self.encoder
-        odd, values = encoder.odd(texts), texts.to_pylist()
-        split = [[] if o else encoder.split(v) for o, v in zip(odd, values)]
-        pieces = set().union(*split)
-        new = pieces.difference(self.known)
-        if len(self.known) + len(new) > self.limit:
-            self.known = dict(self.frequent)
-            new = pieces.difference(self.known)
-        self.known.update((p, len(ids) // 4) for p, ids in encoder.encode_pieces(new).items())
-        find = self.known.__getitem__
+        self.known.trim()
+        encoder, find = self.encoder, self.known.__getitem__
         lead = int(encoder.keeps_blanks)  # the line feed put before the text
-        return [len(encoder.whole([v])[0]) // 4 if o else sum(map(find, s)) - lead
-                for o, v, s in zip(odd, values, split)]
+        return [len(encoder.whole(text)) if odd else sum(map(find, encoder.split(text))) - lead
+                for odd, text in zip(encoder.odd(texts), texts.to_pylist())]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, id_col: str = "doc_id",

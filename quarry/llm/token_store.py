@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import simple8b
 from quarry.llm.texts import slices
-from quarry.llm.tokens import PieceEncoder, read_tokenizer
+from quarry.llm.tokens import TextEncoder, read_tokenizer
 from quarry.session import read_table, run_folder
 
 SEGMENT = 1 << 20
@@ -51,7 +51,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             [pa.array(v if isinstance(v, list) else [v], t) for v, t in zip(row, types)], names)
 
     def pack(batches):
-        encoder = PieceEncoder.of_worker(shared.value, key)
+        encoder = TextEncoder.of_worker(shared.value, key)
         number = before = held = 0
         doc_ids, ids = [], []
         for part in slices(batches):

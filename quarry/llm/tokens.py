@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from struct import pack
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -39,32 +39,23 @@ def read_tokenizer(path: str) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` definition through a cache of white-space pieces.
+    """Encodes texts with a ``tokenizers`` definition, one white-space piece at a time."""
 
-    ``limit`` bounds the cache; beyond it the cache starts afresh. Results never depend on it.
-    """
-
-    def __init__(self, definition: str, limit: int = 500_000):
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model
         self.keeps_blanks = json.loads(definition).get("normalizer") is None
-        self.limit = limit
         self.letters = _byte_letters()
-        self.pieces: dict[str, bytes] = {}
+        self.lead = self.letters[32] if self.keeps_blanks else ""
+        self.line_feed = self.whole("\n")
         self.tails: dict[str, list[int]] = {}
 
-    @classmethod
-    def of_worker(cls, definition: str, key: str) -> PieceEncoder:
-        """The encoder that this Python worker keeps under ``key``."""
-        state = worker_state()
-        if ("encoder", key) not in state:
-            state["encoder", key] = cls(definition)
-        return state["encoder", key]
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def whole(self, text: str) -> list[int]:
+        """Ids of a text by the library's whole path."""
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def split(self, text: str) -> list[str]:
         """Pieces with the blank before them left out; a piece after a line feed keeps it."""
@@ -74,50 +65,78 @@ class PieceEncoder:
         """Texts that must be encoded whole."""
         return pc.match_substring_regex(texts, _ODD_BLANKS if self.keeps_blanks else _ODD_WORDS).to_pylist()
 
-    def token_ids(self, pre_token: str) -> list[int]:
-        """Ids of one pre-token, straight from the tokenizer's merge model."""
-        text = pre_token.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.tokenizer.model.tokenize(text)]
-
-    def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of each piece.
+    def piece(self, piece: str) -> list[int]:
+        """Ids of one piece.
 
         A Latin word with marks behind it is two pre-tokens and goes straight to the merge
         model; everything else takes the library's whole path.
         """
-        found, other = {}, []
-        blank = " " if self.keeps_blanks else ""
-        for piece in pieces:
-            word = piece.rstrip(_MARKS)
-            if word.isalpha() and (word.isascii() or max(word) < "\u0130"):
-                ids = self.token_ids(blank + word if blank else word.lower())
-                tail = piece[len(word):]
-                if tail:
-                    if tail not in self.tails:
-                        self.tails[tail] = self.token_ids(tail)
-                    ids += self.tails[tail]
-                found[piece] = pack(f"<{len(ids)}I", *ids)
-            else:
-                other.append(piece)
-        real = [p if p[:1] == "\n" else blank + p for p in other]
-        found.update(zip(other, self.whole(real)))
-        return found
-
-    def learn(self, pieces: set[str]) -> None:
-        """Make sure that the cache holds all ``pieces``."""
-        new = pieces.difference(self.pieces)
-        if len(self.pieces) + len(new) > self.limit:
-            self.pieces.clear()
-            self.tails.clear()
-            new = pieces
-        self.pieces.update(self.encode_pieces(new))
+        lead, ids, rest = self.lead, [], piece
+        if lead and piece[:1] == "\n":
+            lead, ids, rest = "", self.line_feed, piece[1:]
+        word = rest.rstrip(_MARKS)
+        if word.isascii() and word.isalpha():
+            ids = ids + [t.id for t in self.merges.tokenize(lead + (word if self.lead else word.lower()))]
+        elif word.isalpha() and max(word) < "\u0130":
+            text = (word if self.lead else word.lower()).encode().decode("latin-1").translate(self.letters)
+            ids = ids + [t.id for t in self.merges.tokenize(lead + text)]
+        else:
+            return self.whole(f" {piece}" if lead else piece)
+        tail = rest[len(word):]
+        if tail:
+            if tail not in self.tails:
+                if len(self.tails) > 10_000:
+                    self.tails.clear()
+                self.tails[tail] = self.whole(tail)
+            ids += self.tails[tail]
+        return ids
+
+
+class PieceCache(dict):
+    """What is known of each piece; a missing one is worked out when it is looked up.
+
+    ``limit`` bounds the entries; when they pass it, ``trim`` starts afresh from ``seed``.
+    Results never depend on it.
+    """
+
+    def __init__(self, work_out: Callable[[str], object], seed: dict | None = None, limit: int = 1_000_000):
+        super().__init__(seed or {})
+        self.work_out, self.seed, self.limit = work_out, seed or {}, limit
+
+    def __missing__(self, piece: str):
+        value = self[piece] = self.work_out(piece)
+        return value
+
+    def trim(self) -> None:
+        if len(self) > self.limit:
+            self.clear()
+            self.update(self.seed)
+
+
+class TextEncoder:
+    """Encodes Arrow text columns through a cache of pieces."""
+
+    def __init__(self, definition: str):
+        self.encoder = PieceEncoder(definition)
+        self.known = PieceCache(lambda p: _packed(self.encoder.piece(p)))
+
+    @classmethod
+    def of_worker(cls, definition: str, key: str) -> TextEncoder:
+        """The encoder that this Python worker keeps under ``key``."""
+        state = worker_state()
+        if ("encoder", key) not in state:
+            state["encoder", key] = cls(definition)
+        return state["encoder", key]
 
     def ids(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        self.known.trim()
         texts = pc.fill_null(texts, "")
-        odd, values = self.odd(texts), texts.to_pylist()
-        split = [[] if o else self.split(v) for o, v in zip(odd, values)]
-        self.learn(set().union(*split))
-        find = self.pieces.__getitem__
-        skip = 4 if self.keeps_blanks else 0  # the line feed put before the text
-        return [self.whole([v])[0] if o else b"".join(map(find, s))[skip:] for o, v, s in zip(odd, values, split)]
+        encoder, find = self.encoder, self.known.__getitem__
+        skip = 4 if encoder.keeps_blanks else 0  # the line feed put before the text
+        return [_packed(encoder.whole(text)) if odd else b"".join(map(find, encoder.split(text)))[skip:]
+                for odd, text in zip(encoder.odd(texts), texts.to_pylist())]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
