@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import read_table, run_folder, write_and_reload
 
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
