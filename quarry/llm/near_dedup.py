@@ -8,8 +8,8 @@ Texts that agree in a whole band of places are candidates, and the exact Jaccard
 their shingle sets decides.
 
 Groups of near copies may be huge, so members of a bucket are first compared with one of them
-only. Buckets that still hold unlinked texts after that compare them across groups, so no link
-between groups is lost.
+only. Buckets that still hold unlinked texts after that compare them across groups, in blocks of
+bounded size, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.filters import may_hold, member_bits
 from quarry.llm.texts import Words, mix, slices, window_hashes
 from quarry.operators.components import connected_components
 from quarry.session import read_table, run_folder, write_and_reload
@@ -27,6 +28,7 @@ SHINGLE = 5
 BANDS = 20
 ROWS = 5
 PLACES = BANDS * ROWS
+BLOCK_ROWS = 4_000
 _LOW48 = np.uint64((1 << 48) - 1)
 
 
@@ -88,25 +90,59 @@ def _sketch(batches):
             ["id", "digest", "size", "marks", "bands"])
 
 
-def _shingle_rows(batches):
-    for part in slices(batches):
-        text, shingles, _ = shingle_sets(part.column("text"))
-        ends = np.searchsorted(text, np.arange(part.num_rows + 1))
-        sets = [shingles[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
-
+def _least_agreement(similarity: float) -> float:
+    """Places in which similar texts agree at least: their mean less 4.5 standard deviations."""
+    return PLACES * similarity - 4.5 * np.sqrt(PLACES * similarity * (1 - similarity))
 
-def _plausible(least: float):
-    """Keep pairs whose signatures agree as often as similar texts' do, six deviations allowed for."""
-    bound = PLACES * least - 6 * np.sqrt(PLACES * least * (1 - least))
 
+def _plausible(similarity: float):
+    """Keep pairs whose signatures agree often enough."""
     def keep(batches):
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PLACES) for c in ("marks_a", "marks_b"))
-            yield batch.filter(pa.array((a == b).sum(axis=1) >= bound)).select(["a", "b"])
+            yield batch.filter(pa.array((a == b).sum(axis=1) >= _least_agreement(similarity))).select(["a", "b"])
     return keep
 
 
+def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, marks: np.ndarray,
+                 similarity: float) -> list[tuple[int, int]]:
+    """Plausible pairs of rows from different components, where two blocks meet from different blocks.
+
+    Components are taken from small to large, each against the rows after it, so one large
+    component costs no more than its number of rows for each row outside it.
+    """
+    _, group, count = np.unique(component, return_inverse=True, return_counts=True)
+    order = np.lexsort((group, count[group]))
+    group, block, size, marks = group[order], block[order], size[order], marks[order]
+    ends = np.searchsorted(np.cumsum(np.diff(group, prepend=group[:1]) != 0), np.arange(len(count)), side="right")
+    two_blocks, found = block.min() != block.max(), []
+    for row, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0)).tolist()):
+        near = np.minimum(size[end:], size[row]) >= similarity * np.maximum(size[end:], size[row])
+        if two_blocks:
+            near &= block[end:] != block[row]
+        later = end + np.flatnonzero(near)
+        agree = (marks[later] == marks[row]).sum(axis=1) >= _least_agreement(similarity)
+        found += [(int(order[row]), int(order[x])) for x in later[agree]]
+    return found
+
+
+def _similar_across(similarity: float):
+    """Plausible pairs of every cell (bucket and pair of blocks) in a group of cells."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
+        ids, key, low, high, component, block, size = (
+            table.column(c).to_numpy() for c in ("id", "key", "low", "high", "component", "block", "size"))
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, PLACES)
+        new = (np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(low, prepend=-1) != 0) | (np.diff(high, prepend=-1) != 0)
+        starts, found = np.flatnonzero(new), []
+        for a, b in zip(starts, np.append(starts[1:], len(ids))):
+            if b - a > 1 and (low[a] == high[a] or block[a:b].min() != block[a:b].max()):
+                found += [(ids[a + x], ids[a + y]) for x, y in
+                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], similarity)]
+        return pa.table([pa.array([max(p) for p in found], pa.int64()), pa.array([min(p) for p in found], pa.int64())], ["a", "b"])
+    return compare
+
+
 def _similar(least: float):
     def keep(batches):
         for batch in batches:
@@ -132,6 +168,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     sketches = write_and_reload(texts.mapInArrow(
         _sketch, "id long, digest binary, size long, marks binary, bands array<long>"), f"{folder}/sketches")
 
+    compare = _similar_across(similarity)
     # Equal shingle sets are one text from here on.
     least = sketches.groupBy("digest", "size").agg(F.min("id").alias("text_id"))
     members = write_and_reload(sketches.select("id", "digest", "size").join(least, ["digest", "size"]).select(
@@ -144,31 +181,47 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     marks = distinct.select("id", "size", "marks")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """Pairs (a, b) of similar texts, stored."""
-        a, b = (marks.select(*[F.col(c).alias(f"{c}_{side}") for c in marks.columns]) for side in "ab")
-        close = pairs.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where(
-            F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
-        close = write_and_reload(close.select("a", "b", "marks_a", "marks_b").mapInArrow(
-            _plausible(similarity), "a long, b long"), f"{folder}/{name}_close")
-        wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-        sets = write_and_reload(texts.join(wanted, "id").dropDuplicates(["id"]).mapInArrow(
-            _shingle_rows, "id long, shingles binary"), f"{folder}/{name}_sets")
+        """Those of the plausible pairs (a, b) whose texts are similar, stored."""
+        close = write_and_reload(pairs, f"{folder}/{name}_close")
+        wanted = write_and_reload(close.select(F.col("a").alias("id")).union(close.select("b")).distinct(), f"{folder}/{name}_ids")
+        bits = spark.sparkContext.broadcast(member_bits(wanted, "id"))
+
+        def shingle_rows(batches):
+            for batch in batches:
+                chosen = batch.filter(pa.array(may_hold(bits.value, batch.column("id").to_numpy())))
+                for part in slices([chosen]):
+                    text, shingles, _ = shingle_sets(part.column("text"))
+                    ends = np.searchsorted(text, np.arange(part.num_rows + 1))
+                    sets = [shingles[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                    yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+        sets = write_and_reload(texts.mapInArrow(shingle_rows, "id long, shingles binary").join(wanted, "id").dropDuplicates(["id"]),
+                                f"{folder}/{name}_sets")
         a, b = (sets.select(F.col("id").alias(f"id_{side}"), F.col("shingles").alias(f"set_{side}")) for side in "ab")
         checked = close.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b"))
         return write_and_reload(checked.select("a", "b", "set_a", "set_b").mapInArrow(
             _similar(similarity), "a long, b long"), f"{folder}/{name}_links")
 
-    first = linked(buckets.where("id > centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "first")
+    a, b = (marks.select(*[F.col(c).alias(f"{c}_{side}") for c in marks.columns]) for side in "ab")
+    stars = buckets.where("id > centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = stars.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where(
+        F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
+    first = linked(stars.select("a", "b", "marks_a", "marks_b").mapInArrow(_plausible(similarity), "a long, b long"), "first")
     groups = connected_components(first, f"{folder}/first_groups")
     placed = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
         "key", "id", "centre", F.coalesce("component", "id").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("key")
-    placed = write_and_reload(placed.join(open_keys, "key"), f"{folder}/open_buckets")
-    x, y = placed.alias("x"), placed.alias("y")
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))).where(
-        "x.id != x.centre and y.id != y.centre").select(
-        F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+    # Members were compared with their bucket's centre already; what is open lies between the others.
+    others = placed.where("id != centre")
+    open_keys = others.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                          F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("least < most")
+    cells = others.join(open_keys, "key").select("key", "id", "component", "blocks").join(marks, "id").withColumn(
+        "block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.select("key", "id", "component", "size", "marks", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+    groups_of_cells = max(1, distinct.count() // BLOCK_ROWS)
+    across = cells.withColumn("group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups_of_cells))).groupBy("group").applyInArrow(
+        lambda table: compare(table.drop_columns(["group"])), "a long, b long").distinct()
     links = first.unionByName(linked(across, "across"))
 
     classes = connected_components(links, f"{folder}/classes")

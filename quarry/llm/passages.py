@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.filters import may_hold, member_bits
 from quarry.llm.texts import Words, slices, window_hashes
 from quarry.session import read_table, run_folder, write_and_reload
 
 WINDOW = 50
 GRAM = 5
 BUCKET_ROWS = 10_000
-FILTER_BITS = 27
 
 
 def packed_runs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,16 +100,10 @@ def repeated_stretches(texts: DataFrame, folder: str) -> DataFrame:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     buckets = max(1, math.ceil(total / BUCKET_ROWS))
 
-    # A filter of fixed size: it may let a lone minimiser pass, never hold a shared one back.
-    slot = F.pmod("minimiser", F.lit(1 << FILTER_BITS)) + 1
-    bits = np.zeros(1 << FILTER_BITS >> 3, np.uint8)
-    for r in counts.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("b")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator():
-        bits[(r.b - 1) * 4096: r.b * 4096] = np.frombuffer(r.bits, np.uint8)
     # At most a million minimisers can each hold more than a millionth of all rows.
     often = max(BUCKET_ROWS, total // 1_000_000)
     hot = sorted((r.minimiser, r.n) for r in counts.where(F.col("n") > often).collect())
-    shared = spark.sparkContext.broadcast((bits, np.array([m for m, _ in hot], np.int64),
+    shared = spark.sparkContext.broadcast((member_bits(counts, "minimiser"), np.array([m for m, _ in hot], np.int64),
                                            np.array([math.ceil(n / BUCKET_ROWS) for _, n in hot], np.int64)))
 
     def runs(batches):
@@ -118,8 +112,7 @@ def repeated_stretches(texts: DataFrame, folder: str) -> DataFrame:
         for part in slices(batches):
             words = Words(part.column("text"))
             text, first, last, minimiser = packed_runs(words, words.hashes())
-            at = (minimiser & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-            keep = (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            keep = may_hold(bits, minimiser)
             text, first, last = text[keep], first[keep], last[keep]
             name = minimiser[keep].astype(np.int64)
             ids = part.column("id").to_numpy()[text]
