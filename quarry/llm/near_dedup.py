@@ -7,7 +7,7 @@ Two texts agree in a place with the probability Jaccard similarity of their weig
 Texts that agree in a whole band of places are candidates, and the exact Jaccard similarity of
 their shingle sets decides.
 
-Groups of near copies may be huge, so members of a bucket are first compared with one of them
+Groups of near copies may be huge, so members of a bucket are first compared with two of them
 only. Buckets that still hold unlinked texts after that compare them across groups, in blocks of
 bounded size, so no link between groups is lost.
 """
@@ -104,10 +104,12 @@ def _plausible(similarity: float):
     return keep
 
 
-def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, marks: np.ndarray,
+def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, marks: np.ndarray, band: int,
                  similarity: float) -> list[tuple[int, int]]:
     """Plausible pairs of rows from different components, where two blocks meet from different blocks.
 
+    A pair that agrees in an earlier band than this one is left to that band's bucket.
+
     Components are taken from small to large, each against the rows after it, so one large
     component costs no more than its number of rows for each row outside it.
     """
@@ -121,7 +123,9 @@ def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, mar
         if two_blocks:
             near &= block[end:] != block[row]
         later = end + np.flatnonzero(near)
-        agree = (marks[later] == marks[row]).sum(axis=1) >= _least_agreement(similarity)
+        same = marks[later] == marks[row]
+        agree = same.sum(axis=1) >= _least_agreement(similarity)
+        agree &= ~same[:, : band * ROWS].reshape(-1, band, ROWS).all(axis=2).any(axis=1)
         found += [(int(order[row]), int(order[x])) for x in later[agree]]
     return found
 
@@ -130,15 +134,15 @@ def _similar_across(similarity: float):
     """Plausible pairs of every cell (bucket and pair of blocks) in a group of cells."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
-        ids, key, low, high, component, block, size = (
-            table.column(c).to_numpy() for c in ("id", "key", "low", "high", "component", "block", "size"))
+        ids, key, low, high, component, block, size, band = (
+            table.column(c).to_numpy() for c in ("id", "key", "low", "high", "component", "block", "size", "band"))
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, PLACES)
         new = (np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(low, prepend=-1) != 0) | (np.diff(high, prepend=-1) != 0)
         starts, found = np.flatnonzero(new), []
         for a, b in zip(starts, np.append(starts[1:], len(ids))):
             if b - a > 1 and (low[a] == high[a] or block[a:b].min() != block[a:b].max()):
                 found += [(ids[a + x], ids[a + y]) for x, y in
-                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], similarity)]
+                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], int(band[a]), similarity)]
         return pa.table([pa.array([max(p) for p in found], pa.int64()), pa.array([min(p) for p in found], pa.int64())], ["a", "b"])
     return compare
 
@@ -175,8 +179,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
         "id", "text_id").distinct(), f"{folder}/members")
     single = members.where("id = text_id").select("id")
     distinct = sketches.join(single, "id").dropDuplicates(["id"])
-    keys = distinct.select("id", F.explode("bands").alias("key"))
-    centres = keys.groupBy("key").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
+    keys = distinct.select("id", F.posexplode("bands").alias("band", "key"))
+    centres = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     buckets = write_and_reload(keys.join(centres, "key"), f"{folder}/buckets")
     marks = distinct.select("id", "size", "marks")
 
@@ -203,21 +207,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
             _similar(similarity), "a long, b long"), f"{folder}/{name}_links")
 
     a, b = (marks.select(*[F.col(c).alias(f"{c}_{side}") for c in marks.columns]) for side in "ab")
-    stars = buckets.where("id > centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = buckets.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).union(
+        buckets.where("id < last").select("last", "id")).distinct()
     stars = stars.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where(
         F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
     first = linked(stars.select("a", "b", "marks_a", "marks_b").mapInArrow(_plausible(similarity), "a long, b long"), "first")
     groups = connected_components(first, f"{folder}/first_groups")
     placed = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
-        "key", "id", "centre", F.coalesce("component", "id").alias("component"))
-    # Members were compared with their bucket's centre already; what is open lies between the others.
-    others = placed.where("id != centre")
+        "band", "key", "id", "first", "last", F.coalesce("component", "id").alias("component"))
+    # Members were compared with their bucket's first and last already; what is open lies between the others.
+    others = placed.where("id != first and id != last")
     open_keys = others.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                           F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("least < most")
-    cells = others.join(open_keys, "key").select("key", "id", "component", "blocks").join(marks, "id").withColumn(
+    cells = others.join(open_keys, "key").select("band", "key", "id", "component", "blocks").join(marks, "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("key", "id", "component", "size", "marks", "block", F.least("block", "other").alias("low"),
+    cells = cells.select("band", "key", "id", "component", "size", "marks", "block", F.least("block", "other").alias("low"),
                          F.greatest("block", "other").alias("high"))
     groups_of_cells = max(1, distinct.count() // BLOCK_ROWS)
     across = cells.withColumn("group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups_of_cells))).groupBy("group").applyInArrow(
