@@ -125,7 +125,7 @@ def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, mar
         later = end + np.flatnonzero(near)
         same = marks[later] == marks[row]
         agree = same.sum(axis=1) >= _least_agreement(similarity)
-        agree &= ~same[:, : band * ROWS].reshape(-1, band, ROWS).all(axis=2).any(axis=1)
+        agree &= ~same[:, : band * ROWS].reshape(len(later), band, ROWS).all(axis=2).any(axis=1)
         found += [(int(order[row]), int(order[x])) for x in later[agree]]
     return found
 
