@@ -8,7 +8,7 @@ numeric clip id matches the catalogue id written with at least 6 digits).
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,18 +90,25 @@ def status_counts(cat: DataFrame) -> DataFrame:
         F.count_if(F.col("piano") == 2).alias("pno_fg"), F.count_if(F.col("piano") == 1).alias("pno_bg"))
 
 
+def status_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All stored snapshots; ``last`` marks the newest one alone."""
+    history = spark.read.parquet(f"{out_dir}/status")
+    newest = history.agg(F.max("timestamp")).first()[0]
+    return history.withColumn("last", F.col("timestamp") == F.lit(newest))
+
+
 def label_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts after the events, their change since the catalogue snapshot and share of labelled clips.
 
-    Appends the previous and new snapshots to a status table with a timestamp and a last flag.
+    Appends the previous and new snapshots to a status table; see ``status_history``.
     """
     out = out_dir or run_folder(spark, "label_status")
     prev = status_counts(_clips(spark, data_dir)).first()
     cur = status_counts(current_catalogue(spark, data_dir)).first()
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    snaps = [tuple(int(prev[m]) for m in STATUS_METRICS) + (now, False),
-             tuple(int(cur[m]) for m in STATUS_METRICS) + (now, True)]
-    schema = ", ".join(f"{m} long" for m in STATUS_METRICS) + ", timestamp timestamp_ntz, last boolean"
+    snaps = [tuple(int(prev[m]) for m in STATUS_METRICS) + (now - timedelta(microseconds=1),),
+             tuple(int(cur[m]) for m in STATUS_METRICS) + (now,)]
+    schema = ", ".join(f"{m} long" for m in STATUS_METRICS) + ", timestamp timestamp_ntz"
     spark.createDataFrame(snaps, schema).write.mode("append").parquet(f"{out}/status")
     rows = []
     for m in STATUS_METRICS:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import title_from_path
-from quarry.plans.audio import cut_clips, next_clip_id, number_clips, visible, _exists, _small_batches
+from quarry.plans.audio import cut_clips, next_clip_id, number_clips, visible, _exists, small_batches
 from quarry.sources.audio import mel_db
 
 LANDING_SCHEMA = "path string, content binary"
@@ -37,19 +37,19 @@ def _clip_spectra(batches):
 def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _small_batches(spark)
-        new = visible(batch).where(F.col("path").contains("/queue/")).dropDuplicates(["path"])
-        done_path = f"{out_dir}/processed_files"
-        if _exists(spark, done_path):
-            earlier = spark.read.parquet(done_path).where(F.col("batch") != batch_id).select("path")
-            new = new.join(earlier, "path", "left_anti")
-        clips = cut_clips(new).withColumn("song_name", title_from_path(F.col("path")))
-        clips.write.mode("overwrite").parquet(f"{out_dir}/clips/batch={batch_id}")
-        stored = spark.read.parquet(f"{out_dir}/clips/batch={batch_id}")
-        stored.select("path", "clip_index", "samples").mapInPandas(
-            _clip_spectra, "path string, clip_index int, n_mels int, n_frames int, values array<float>") \
-            .write.mode("overwrite").parquet(f"{out_dir}/spectrograms/batch={batch_id}")
-        new.select("path").write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
+        with small_batches(spark):
+            new = visible(batch).where(F.col("path").contains("/queue/")).dropDuplicates(["path"])
+            done_path = f"{out_dir}/processed_files"
+            if _exists(spark, done_path):
+                earlier = spark.read.parquet(done_path).where(F.col("batch") != batch_id).select("path")
+                new = new.join(earlier, "path", "left_anti")
+            clips = cut_clips(new).withColumn("song_name", title_from_path(F.col("path")))
+            clips.write.mode("overwrite").parquet(f"{out_dir}/clips/batch={batch_id}")
+            stored = spark.read.parquet(f"{out_dir}/clips/batch={batch_id}")
+            stored.select("path", "clip_index", "samples").mapInPandas(
+                _clip_spectra, "path string, clip_index int, n_mels int, n_frames int, values array<float>") \
+                .write.mode("overwrite").parquet(f"{out_dir}/spectrograms/batch={batch_id}")
+            new.select("path").write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
     return handle
 
 
