@@ -105,10 +105,11 @@ def _plausible(similarity: float):
 
 
 def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, marks: np.ndarray, band: int,
-                 similarity: float) -> list[tuple[int, int]]:
+                 similarity: float, nearest: bool = False) -> list[tuple[int, int]]:
     """Plausible pairs of rows from different components, where two blocks meet from different blocks.
 
-    A pair that agrees in an earlier band than this one is left to that band's bucket.
+    A pair that agrees in an earlier band than this one is left to that band's bucket. With
+    ``nearest``, each row gives its most likely partner only.
 
     Components are taken from small to large, each against the rows after it, so one large
     component costs no more than its number of rows for each row outside it.
@@ -126,11 +127,14 @@ def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, mar
         same = marks[later] == marks[row]
         agree = same.sum(axis=1) >= _least_agreement(similarity)
         agree &= ~same[:, : band * ROWS].reshape(len(later), band, ROWS).all(axis=2).any(axis=1)
-        found += [(int(order[row]), int(order[x])) for x in later[agree]]
+        later, likely = later[agree], same[agree].sum(axis=1)
+        if nearest and len(later):
+            later = later[[likely.argmax()]]
+        found += [(int(order[row]), int(order[x])) for x in later]
     return found
 
 
-def _similar_across(similarity: float):
+def _similar_across(similarity: float, nearest: bool):
     """Plausible pairs of every cell (bucket and pair of blocks) in a group of cells."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
@@ -142,7 +146,7 @@ def _similar_across(similarity: float):
         for a, b in zip(starts, np.append(starts[1:], len(ids))):
             if b - a > 1 and (low[a] == high[a] or block[a:b].min() != block[a:b].max()):
                 found += [(ids[a + x], ids[a + y]) for x, y in
-                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], int(band[a]), similarity)]
+                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], int(band[a]), similarity, nearest)]
         return pa.table([pa.array([max(p) for p in found], pa.int64()), pa.array([min(p) for p in found], pa.int64())], ["a", "b"])
     return compare
 
@@ -172,7 +176,6 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     sketches = write_and_reload(texts.mapInArrow(
         _sketch, "id long, digest binary, size long, marks binary, bands array<long>"), f"{folder}/sketches")
 
-    compare = _similar_across(similarity)
     # Equal shingle sets are one text from here on.
     least = sketches.groupBy("digest", "size").agg(F.min("id").alias("text_id"))
     members = write_and_reload(sketches.select("id", "digest", "size").join(least, ["digest", "size"]).select(
@@ -212,22 +215,28 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     stars = stars.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where(
         F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
     first = linked(stars.select("a", "b", "marks_a", "marks_b").mapInArrow(_plausible(similarity), "a long, b long"), "first")
-    groups = connected_components(first, f"{folder}/first_groups")
-    placed = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
-        "band", "key", "id", "first", "last", F.coalesce("component", "id").alias("component"))
-    # Members were compared with their bucket's first and last already; what is open lies between the others.
-    others = placed.where("id != first and id != last")
-    open_keys = others.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                          F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("least < most")
-    cells = others.join(open_keys, "key").select("band", "key", "id", "component", "blocks").join(marks, "id").withColumn(
-        "block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("band", "key", "id", "component", "size", "marks", "block", F.least("block", "other").alias("low"),
-                         F.greatest("block", "other").alias("high"))
     groups_of_cells = max(1, distinct.count() // BLOCK_ROWS)
-    across = cells.withColumn("group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups_of_cells))).groupBy("group").applyInArrow(
-        lambda table: compare(table.drop_columns(["group"])), "a long, b long").distinct()
-    links = first.unionByName(linked(across, "across"))
+
+    def across(links: DataFrame, name: str, nearest: bool) -> DataFrame:
+        """Plausible pairs in buckets between texts that ``links`` do not connect yet."""
+        groups = connected_components(links, f"{folder}/{name}_groups")
+        # Members were compared with their bucket's first and last already; what is open lies between the others.
+        others = write_and_reload(buckets.where("id != first and id != last").join(groups, F.col("id") == F.col("node"), "left").select(
+            "band", "key", "id", F.coalesce("component", "id").alias("component")), f"{folder}/{name}_placed")
+        open_keys = others.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                              F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("least < most")
+        cells = others.join(open_keys, "key").join(marks, "id").withColumn(
+            "block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
+            "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        cells = cells.select("band", "key", "id", "component", "size", "marks", "block", F.least("block", "other").alias("low"),
+                             F.greatest("block", "other").alias("high"))
+        compare = _similar_across(similarity, nearest)
+        return cells.withColumn("group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups_of_cells))).groupBy("group").applyInArrow(
+            lambda table: compare(table.drop_columns(["group"])), "a long, b long").distinct()
+
+    # The most likely partners join most open groups, which leaves few pairs for the full comparison.
+    links = first.unionByName(linked(across(first, "nearest", True), "nearest"))
+    links = links.unionByName(linked(across(links, "open", False), "open"))
 
     classes = connected_components(links, f"{folder}/classes")
     known = members.join(classes, F.col("text_id") == F.col("node"), "left").select(
