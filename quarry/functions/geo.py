@@ -173,18 +173,21 @@ def geodesic_miles(lat1, lng1, lat2, lng2) -> Column:
     return _geodesic_udf()(lat1, lng1, lat2, lng2)
 
 
+# Beyond this latitude the local approximation is not used.
+POLAR_LATITUDE = 85.0
+
+
 def threshold_miles(lat1, lng1, lat2, lng2, thresholds: list[float], band: float = 1e-6) -> Column:
     """A distance that compares with every threshold exactly as the geodesic does.
 
-    It is ``local_miles`` unless that lies within ``band`` of a threshold, where the
-    exact geodesic is used instead; ``threshold_miles(...) < t`` then equals
+    It is ``local_miles`` unless that lies within ``band`` of a threshold or close to a pole,
+    where the exact geodesic is used instead; ``threshold_miles(...) < t`` then equals
     ``geodesic < t``. Add it as a column once and compare it with each threshold.
     """
     approx = local_miles(lat1, lng1, lat2, lng2)
-    near = None
+    near = F.abs(_col(lat1)) > F.lit(POLAR_LATITUDE)
     for t in thresholds:
-        cond = F.abs(approx - F.lit(float(t))) <= F.lit(band)
-        near = cond if near is None else (near | cond)
+        near = near | (F.abs(approx - F.lit(float(t))) <= F.lit(band))
     return F.when(near, geodesic_miles_expr(lat1, lng1, lat2, lng2)).otherwise(approx)
 
 

@@ -8,13 +8,11 @@ parcel within each radius are found by an equi-join on the parcel id and subtrac
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.geo import local_miles, threshold_miles
-from quarry.operators.spatial import cell_sizes, max_abs_latitude
+from quarry.operators.spatial import cells_round, with_cell, with_cells_in_reach
 
 
 # Fine cells are this fraction of the largest radius, so most cells near a query lie
@@ -43,48 +41,35 @@ def radius_counts(queries: DataFrame, fitted: DataFrame, radii: list[float], id_
     """
     key_cols = key_cols or [id_col, "closingdate"]
     reach = max(radii)
-    max_lat = max_abs_latitude((queries, lat), (fitted, lat))
     cell_miles = reach * CELL_FRACTION
-    lat_deg, lng_deg, n_lng = cell_sizes(cell_miles, max_lat)
-    steps = int(math.ceil(reach / cell_miles)) + 1
-
-    def cx(c):
-        return F.floor(c / F.lit(lat_deg)).cast("long")
-
-    def cy(c):
-        return F.pmod(F.floor((c + F.lit(180.0)) / F.lit(lng_deg)).cast("long"), F.lit(n_lng))
-
     fit_xy = fitted.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).groupBy(
         F.col(lat).cast("double").alias("_flat"), F.col(lng).cast("double").alias("_flng")).agg(
         F.count(F.lit(1)).alias("_fn"), F.sum(F.col(label_col)).alias("_fp"))
-    fit_xy = fit_xy.withColumn("_cx", cx(F.col("_flat"))).withColumn("_cy", cy(F.col("_flng")))
-    cells = fit_xy.groupBy("_cx", "_cy").agg(
+    fit_xy = with_cell(fit_xy, "_flat", "_flng", cell_miles, reach)
+    cells = fit_xy.groupBy("_gx", "_gy").agg(
         F.sum("_fn").alias("_cn"), F.sum("_fp").alias("_cp"),
         F.min("_flat").alias("_lat0"), F.max("_flat").alias("_lat1"),
         F.min("_flng").alias("_lng0"), F.max("_flng").alias("_lng1"))
 
     q_xy = queries.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).select(
         F.col(lat).cast("double").alias("_qlat"), F.col(lng).cast("double").alias("_qlng")).distinct()
-    offsets = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
-                                  for a in range(-steps, steps + 1) for b in range(-steps, steps + 1)]))
-    reach_cells = q_xy.withColumn("_o", offsets).select(
-        "_qlat", "_qlng", (cx(F.col("_qlat")) + F.col("_o.a")).alias("_cx"),
-        F.pmod(cy(F.col("_qlng")) + F.col("_o.b"), F.lit(n_lng)).alias("_cy"))
-    if 2 * steps + 1 >= n_lng:
-        reach_cells = reach_cells.distinct()
+    reach_cells = with_cells_in_reach(q_xy, "_qlat", "_qlng", cell_miles, reach)
     # The exploded side's size is underestimated by the planner; join by shuffling on the
     # cell key (adaptive execution still broadcasts a side measured small at run time).
-    pairs = reach_cells.join(cells.hint("merge"), ["_cx", "_cy"])
+    pairs = reach_cells.join(cells.hint("merge"), ["_gx", "_gy"])
     near_lat = _clamp(F.col("_qlat"), F.col("_lat0"), F.col("_lat1"))
     near_lng = _clamp(F.col("_qlng"), F.col("_lng0"), F.col("_lng1"))
     far_lat = F.when(F.col("_qlat") * 2 < F.col("_lat0") + F.col("_lat1"), F.col("_lat1")).otherwise(F.col("_lat0"))
     far_lng = F.when(F.col("_qlng") * 2 < F.col("_lng0") + F.col("_lng1"), F.col("_lng1")).otherwise(F.col("_lng0"))
     pairs = pairs.withColumn("_dmin", local_miles("_qlat", "_qlng", near_lat, near_lng)) \
         .withColumn("_dmax", local_miles("_qlat", "_qlng", far_lat, far_lng))
-    full = [F.col("_dmax") < F.lit(r * (1 - BOX_MARGIN)) for r in radii]
-    out_of = [F.col("_dmin") > F.lit(r * (1 + BOX_MARGIN)) for r in radii]
+    # Boxes near a pole or across the date line are always compared point by point.
+    flat = ((cells_round(F.col("_gx"), cell_miles, reach) > 1) & (F.abs(F.col("_qlng") - F.col("_lng0")) < 180)
+            & (F.abs(F.col("_qlng") - F.col("_lng1")) < 180))
+    full = [flat & (F.col("_dmax") < F.lit(r * (1 - BOX_MARGIN))) for r in radii]
+    out_of = [flat & (F.col("_dmin") > F.lit(r * (1 + BOX_MARGIN))) for r in radii]
     part = [~f & ~o for f, o in zip(full, out_of)]
-    pairs = pairs.select("_qlat", "_qlng", "_cx", "_cy", "_cn", "_cp",
+    pairs = pairs.select("_qlat", "_qlng", "_gx", "_gy", "_cn", "_cp",
                          *[f.alias(f"_full_{i}") for i, f in enumerate(full)],
                          *[p.alias(f"_part_{i}") for i, p in enumerate(part)])
     whole = pairs.groupBy("_qlat", "_qlng").agg(
@@ -94,7 +79,7 @@ def radius_counts(queries: DataFrame, fitted: DataFrame, radii: list[float], id_
     for i in range(len(radii)):
         any_part = F.col(f"_part_{i}") if any_part is None else (any_part | F.col(f"_part_{i}"))
     ring = pairs.where(any_part).drop("_cn", "_cp", *[f"_full_{i}" for i in range(len(radii))]) \
-        .join(fit_xy.hint("merge"), ["_cx", "_cy"]) \
+        .join(fit_xy.hint("merge"), ["_gx", "_gy"]) \
         .withColumn("_d", threshold_miles("_qlat", "_qlng", "_flat", "_flng", radii))
     edge = ring.groupBy("_qlat", "_qlng").agg(
         *[F.sum(F.when(F.col(f"_part_{i}") & (F.col("_d") < F.lit(float(r))), F.col("_fn")).otherwise(0))

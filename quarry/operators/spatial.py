@@ -1,7 +1,7 @@
 """Distance joins: grid-cell equi-joins instead of Cartesian products.
 
 Points are put in cells at least one search radius wide (in degrees, sized from the
-radius and the highest absolute latitude present). One side is exploded to its 3 x 3
+radius and the latitude of the cell's row). One side is exploded to its 3 x 3
 neighbourhood of cells, so a plain equi-join on the cell finds every pair within the
 radius; an exact distance test then removes the false candidates. Longitude cells wrap
 at the antimeridian. A cell holding a large share of the points is a skewed join key,
@@ -21,99 +21,97 @@ from quarry.functions.geo import geodesic_miles, threshold_miles
 # Lower bounds of miles per degree of latitude, and of longitude at the equator (WGS-84).
 MIN_MILES_PER_DEG_LAT = 68.0
 MIN_MILES_PER_DEG_LNG_EQUATOR = 69.0
-MAX_GRID_LATITUDE = 89.0
+# Rows with fewer cells round the globe than this (near the poles) are one cell.
+MIN_CELLS_ROUND = 32
+# Parts into which a point set is dealt before every row is paired with every point.
+POINT_BLOCKS = 64
 
 
-def max_abs_latitude(*frames_and_cols: tuple[DataFrame, str]) -> float:
-    """Highest absolute latitude over the given (frame, column) pairs: one small aggregate each."""
-    best = 0.0
-    for df, col in frames_and_cols:
-        v = df.agg(F.max(F.abs(F.col(col).cast("double")))).first()[0]
-        if v is not None:
-            best = max(best, float(v))
-    return best
+def _grid_row(lat: Column, cell_miles: float) -> Column:
+    return F.floor(lat.cast("double") / F.lit(cell_miles / MIN_MILES_PER_DEG_LAT)).cast("long")
 
 
-def cell_sizes(reach_miles: float, max_abs_lat: float) -> tuple[float, float, int]:
-    """Cell height and width in degrees, and the number of longitude cells round the globe."""
-    lat_deg = reach_miles / MIN_MILES_PER_DEG_LAT
-    cos_lat = math.cos(math.radians(min(max_abs_lat, MAX_GRID_LATITUDE)))
-    lng_deg = min(360.0, reach_miles / (MIN_MILES_PER_DEG_LNG_EQUATOR * cos_lat))
-    n_lng = max(1, math.ceil(360.0 / lng_deg))
-    return lat_deg, lng_deg, n_lng
+def cells_round(row: Column, cell_miles: float, reach_miles: float) -> Column:
+    """Longitude cells round the globe in a grid row, each at least ``cell_miles`` wide.
 
+    The width holds wherever a point within reach of the row may lie, and depends on that
+    row alone, so a stray point near a pole leaves all other cells as they are.
+    """
+    edge = (F.greatest(F.abs(row), F.abs(row + 1)) * F.lit(cell_miles / MIN_MILES_PER_DEG_LAT)
+            + F.lit(reach_miles / MIN_MILES_PER_DEG_LAT))
+    n = F.floor(F.cos(F.radians(F.least(edge, F.lit(90.0))))
+                * F.lit(360.0 * MIN_MILES_PER_DEG_LNG_EQUATOR / cell_miles)).cast("long")
+    return F.when(n < MIN_CELLS_ROUND, F.lit(1).cast("long")).otherwise(n)
+
+
+def _grid_column(lng: Column, n: Column) -> Column:
+    return F.pmod(F.floor((lng.cast("double") + F.lit(180.0)) / F.lit(360.0) * n).cast("long"), n)
 
-def _cell_x(lat: Column, lat_deg: float) -> Column:
-    return F.floor(lat.cast("double") / F.lit(lat_deg)).cast("long")
 
+def with_cell(points: DataFrame, lat: str, lng: str, cell_miles: float, reach_miles: float) -> DataFrame:
+    """Add the grid cell (``_gx``, ``_gy``) of each located point; the others are left out."""
+    located = points.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
+    return located.withColumn("_gx", _grid_row(F.col(lat), cell_miles)).withColumn(
+        "_gy", _grid_column(F.col(lng), cells_round(F.col("_gx"), cell_miles, reach_miles)))
 
-def _cell_y(lng: Column, lng_deg: float, n_lng: int) -> Column:
-    return F.pmod(F.floor((lng.cast("double") + F.lit(180.0)) / F.lit(lng_deg)).cast("long"),
-                  F.lit(n_lng))
+
+def with_cells_in_reach(points: DataFrame, lat: str, lng: str, cell_miles: float, reach_miles: float) -> DataFrame:
+    """Each located point once per cell (``_gx``, ``_gy``) that may hold points within reach of it."""
+    steps = math.ceil(reach_miles / cell_miles)
+    moves = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
+                      for a in range(-steps, steps + 1) for b in range(-steps, steps + 1)])
+    out = (points.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
+           .withColumn("_move", F.explode(moves))
+           .withColumn("_gx", _grid_row(F.col(lat), cell_miles) + F.col("_move.a"))
+           .withColumn("_round", cells_round(F.col("_gx"), cell_miles, reach_miles))
+           .where((F.col("_round") > 1) | (F.col("_move.b") == 0)))
+    return out.withColumn("_gy", F.pmod(_grid_column(F.col(lng), F.col("_round")) + F.col("_move.b"),
+                                        F.col("_round"))).drop("_move", "_round")
 
 
 def grid_candidates(left: DataFrame, right: DataFrame, reach_miles: float,
-                    left_lat: str, left_lng: str, right_lat: str, right_lng: str,
-                    max_abs_lat: float | None = None) -> DataFrame:
+                    left_lat: str, left_lng: str, right_lat: str, right_lng: str) -> DataFrame:
     """All (left, right) row pairs that may lie within ``reach_miles``; a superset of them.
 
     Rows with a null coordinate never pair. Column names of the two sides must differ.
     """
-    if max_abs_lat is None:
-        max_abs_lat = max_abs_latitude((left, left_lat), (right, right_lat))
-    lat_deg, lng_deg, n_lng = cell_sizes(reach_miles, max_abs_lat)
-    lcells = (left.where(F.col(left_lat).isNotNull() & F.col(left_lng).isNotNull())
-              .withColumn("_gx", _cell_x(F.col(left_lat), lat_deg))
-              .withColumn("_gy", _cell_y(F.col(left_lng), lng_deg, n_lng)))
-    rx = _cell_x(F.col(right_lat), lat_deg)
-    ry = _cell_y(F.col(right_lng), lng_deg, n_lng)
-    neighbours = F.array_distinct(F.array(*[
-        F.struct((rx + dx).alias("x"), F.pmod(ry + dy, F.lit(n_lng)).alias("y"))
-        for dx in (-1, 0, 1) for dy in (-1, 0, 1)]))
-    rcells = (right.where(F.col(right_lat).isNotNull() & F.col(right_lng).isNotNull())
-              .withColumn("_cell", F.explode(neighbours))
-              .withColumn("_rgx", F.col("_cell.x")).withColumn("_rgy", F.col("_cell.y"))
-              .drop("_cell"))
-    pairs = lcells.join(rcells, (F.col("_gx") == F.col("_rgx")) & (F.col("_gy") == F.col("_rgy")))
-    return pairs.drop("_gx", "_gy", "_rgx", "_rgy")
+    return with_cell(left, left_lat, left_lng, reach_miles, reach_miles).join(
+        with_cells_in_reach(right, right_lat, right_lng, reach_miles, reach_miles), ["_gx", "_gy"]).drop("_gx", "_gy")
+
+
+def with_every_point(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Each row beside each point, for results that need them all: points are dealt into blocks and joined by block."""
+    block = F.pmod(F.xxhash64(*points.columns), F.lit(POINT_BLOCKS)).cast("int")
+    return rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(POINT_BLOCKS - 1)))).join(
+        points.withColumn("_block", block), "_block").drop("_block")
 
 
 def kernel_sum_over_points(targets: DataFrame, points: DataFrame, kernel, reach_miles: float | None,
                            t_lat: str, t_lng: str, p_lat: str, p_lng: str, key: str,
-                           max_points: int = 10_000, breakpoints: list[float] | None = None) -> DataFrame:
+                           breakpoints: list[float] | None = None) -> DataFrame:
     """``key, weight``: per target row, the sum of ``kernel(distance)`` over all points.
 
     With a finite ``reach_miles`` (the kernel is 0 beyond it) the sum runs over a grid
-    join. A kernel without cut-off pairs every target with the point set, expanded
-    from one constant array; this is only done for a fixed dimension of at most ``max_points`` rows (checked).
+    join. A kernel without cut-off needs every target beside every point.
     Targets with a null coordinate get a null weight. A kernel that is piecewise constant
     between ``breakpoints`` only needs distances that compare exactly with them, which
     the JVM-side ``threshold_miles`` gives without a Python UDF.
     """
     located = targets.where(F.col(t_lat).isNotNull() & F.col(t_lng).isNotNull())
+    places = located.select(key, t_lat, t_lng)
+    pts = points.where(F.col(p_lat).isNotNull() & F.col(p_lng).isNotNull()).select(
+        F.col(p_lat).alias("_plat"), F.col(p_lng).alias("_plng"))
     if reach_miles is not None:
-        pts = points.select(F.col(p_lat).alias("_plat"), F.col(p_lng).alias("_plng"))
-        cand = grid_candidates(located.select(key, t_lat, t_lng), pts, reach_miles,
-                               t_lat, t_lng, "_plat", "_plng")
-        dist = threshold_miles(t_lat, t_lng, "_plat", "_plng", breakpoints) if breakpoints \
-            else geodesic_miles(t_lat, t_lng, "_plat", "_plng")
-        sums = (cand.withColumn("_w", kernel(dist))
-                .groupBy(key).agg(F.sum("_w").alias("_wsum")))
-        weights = located.select(key).join(sums, key, "left").select(
-            key, F.coalesce(F.col("_wsum"), F.lit(0.0)).alias("weight"))
+        pairs = grid_candidates(places, pts, reach_miles, t_lat, t_lng, "_plat", "_plng")
     else:
-        pts = (points.where(F.col(p_lat).isNotNull() & F.col(p_lng).isNotNull())
-               .select(F.col(p_lat).cast("double"), F.col(p_lng).cast("double"))
-               .limit(max_points + 1).collect())
-        if len(pts) > max_points:
-            raise ValueError(f"a kernel without cut-off folds over at most {max_points} points")
-        const = F.array(*[F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lng")) for a, b in pts]) \
-            if pts else F.array().cast("array<struct<lat:double,lng:double>>")
-        expanded = located.select(key, t_lat, t_lng, F.explode(const).alias("_p"))
-        weights = (expanded.withColumn("_w", kernel(geodesic_miles(t_lat, t_lng, "_p.lat", "_p.lng")))
-                   .groupBy(key).agg(F.sum("_w").alias("weight")))
-        weights = located.select(key).join(weights, key, "left").select(
-            key, F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"))
+        pairs = with_every_point(places, pts)
+    dist = threshold_miles(t_lat, t_lng, "_plat", "_plng", breakpoints) if breakpoints \
+        else geodesic_miles(t_lat, t_lng, "_plat", "_plng")
+    # The distance is a column of its own, so the kernel's branches share one evaluation.
+    sums = pairs.withColumn("_miles", dist).withColumn("_w", kernel("_miles")) \
+        .groupBy(key).agg(F.sum("_w").alias("_wsum"))
+    weights = located.select(key).join(sums, key, "left").select(
+        key, F.coalesce(F.col("_wsum"), F.lit(0.0)).alias("weight"))
     unlocated = targets.where(F.col(t_lat).isNull() | F.col(t_lng).isNull()).select(
         key, F.lit(None).cast("double").alias("weight"))
     return weights.unionByName(unlocated)

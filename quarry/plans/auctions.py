@@ -8,8 +8,10 @@ investor and 0 for a homebuyer, every modelling field present, and is unique by
 
 from __future__ import annotations
 
+import zlib
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,6 +198,33 @@ def multi_radius_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return radius_counts(c, c, RADII)
 
 
+def sale_renovation_followup(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Per purchaser type: sales followed by permits, median days to the first one, permits and their cost.
+
+    A permit belongs to the last sale of its parcel closed less than ``window_days`` after its
+    issue. Sales and permits are first brought to one row per parcel and day, so the
+    window that finds the sale sorts days, however many permits a parcel has.
+    """
+    sales = _auctions(spark, data_dir).where(F.col("closingdate").isNotNull()).groupBy("parcelid", "closingdate").agg(
+        F.min("purchasertype").alias("purchasertype"))
+    permits = _permits(spark, data_dir).where(F.col("dateissued").isNotNull() & F.col("parcelid").isNotNull()).groupBy(
+        "parcelid", "dateissued").agg(F.count(F.lit(1)).alias("_n"), F.sum(money("estimatedcost", 18, 2)).alias("_cost"))
+    events = permits.withColumn("_day", F.date_add("dateissued", window_days)).unionByName(
+        sales.where(F.col("parcelid").isNotNull()).select("parcelid", "closingdate", F.col("closingdate").alias("_day")),
+        allowMissingColumns=True)
+    earlier = Window.partitionBy("parcelid").orderBy("_day", F.col("closingdate").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    owned = events.withColumn("closingdate", F.last("closingdate", ignorenulls=True).over(earlier)).where(
+        F.col("dateissued").isNotNull() & F.col("closingdate").isNotNull())
+    per_sale = owned.groupBy("parcelid", "closingdate").agg(
+        F.min("dateissued").alias("_first"), F.sum("_n").alias("_n"), F.sum("_cost").alias("_cost"))
+    return sales.join(per_sale, ["parcelid", "closingdate"], "left").groupBy("purchasertype").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.count("_first").alias("n_followed"),
+        F.percentile(F.datediff("_first", "closingdate"), 0.5).alias("median_days"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_permits"),
+        F.coalesce(F.sum("_cost"), F.lit(0)).cast("decimal(18,2)").alias("total_cost"))
+
+
 # --- neighbourhoods -----------------------------------------------------------------------------
 
 def neighborhood_investor_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,34 +272,25 @@ def neighborhood_rate_null_band(spark: SparkSession, data_dir: str, draws: int =
     """Each neighbourhood's investor rate against the chance band p +/- 2 sqrt(p(1-p)/n).
 
     ``perm_rate`` is the mean investor share of ``draws`` seeded random samples of n clean
-    sales drawn without replacement: every draw is a seeded permutation of all clean
-    sales (ranked in buckets, see ``seeded_rank``), and the share of the first n rows is
-    read off the ranks of the investor rows, summed per neighbourhood size.
+    sales drawn without replacement. The number of investors in such a sample is
+    hypergeometric, so it is drawn from the three counts and no sale is copied.
     """
-    c = clean_stored(spark, data_dir).select("parcelid", "closingdate", "neighborhood", "label")
+    c = clean_stored(spark, data_dir)
     rates = c.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate"))
-    p = c.agg(F.avg("label")).first()[0]
-    sizes = sorted(r[0] for r in rates.select("n").distinct().collect())
-    max_n = sizes[-1] if sizes else 0
-    reps = c.select("parcelid", "closingdate", "label",
-                    F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("_draw"))
-    ranked = seeded_rank(reps, ["_draw"], ["_draw", "parcelid", "closingdate"], seed)
-    pos_ranks = ranked.where((F.col("label") == 1) & (F.col("_rank") <= max_n))
-    size_arr = F.array(*[F.lit(int(s)) for s in sizes]) if sizes else F.array().cast("array<int>")
-    idx = F.size(F.filter(size_arr, lambda s: s < F.col("_rank")))
-    per_idx = pos_ranks.groupBy(idx.alias("_idx")).agg(F.count(F.lit(1)).alias("_c"))
-    cum = per_idx.withColumn("_cum", F.sum("_c").over(Window.orderBy("_idx")))
-    size_rows = spark.createDataFrame([(i, int(s)) for i, s in enumerate(sizes)], "_idx int, n long")
-    filled = (size_rows.join(cum, "_idx", "left")
-              .withColumn("_cum", F.last("_cum", ignorenulls=True).over(
-                  Window.orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)))
-              .select("n", (F.coalesce("_cum", F.lit(0)) / (F.col("n") * F.lit(draws))).alias("perm_rate")))
+    sales, investors = c.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    p = investors / max(sales, 1)
+
+    def draw(batches):
+        for pdf in batches:
+            shares = [np.random.default_rng([seed, zlib.crc32(name.encode())])
+                      .hypergeometric(investors, sales - investors, n, draws).mean() / n
+                      for name, n in zip(pdf["neighborhood"], pdf["n"])]
+            yield pdf.assign(perm_rate=np.array(shares, dtype=float))
+    drawn = rates.mapInPandas(draw, "neighborhood string, n bigint, rate double, perm_rate double")
     band = F.lit(2.0) * F.sqrt(F.lit(p * (1 - p)) / F.col("n"))
-    out = rates.join(F.broadcast(filled), "n", "left")
-    return out.select("neighborhood", F.col("n").cast("bigint"), "rate",
-                      (F.lit(p) - band).alias("low"), (F.lit(p) + band).alias("high"),
-                      ((F.col("rate") < F.lit(p) - band) | (F.col("rate") > F.lit(p) + band)).alias("outside"),
-                      "perm_rate")
+    return drawn.select("neighborhood", "n", "rate", (F.lit(p) - band).alias("low"), (F.lit(p) + band).alias("high"),
+                        ((F.col("rate") < F.lit(p) - band) | (F.col("rate") > F.lit(p) + band)).alias("outside"),
+                        "perm_rate")
 
 
 # --- feature table ------------------------------------------------------------------------------
@@ -488,3 +508,25 @@ FROM clean c LEFT JOIN bins b ON b.neighborhood = c.neighborhood
 NEIGHBORHOOD_INVESTOR_RATE_SQL = CLEAN_AUCTIONS_CTE + """
 SELECT neighborhood, CAST(count(*) AS BIGINT) AS n, avg(label) AS rate FROM clean GROUP BY neighborhood
 """
+
+SALE_RENOVATION_FOLLOWUP_SQL = """
+WITH sales AS (
+  SELECT parcelid, closingdate, min(purchasertype) AS purchasertype
+  FROM auctions WHERE closingdate IS NOT NULL GROUP BY parcelid, closingdate),
+permit AS (
+  SELECT row_number() OVER () AS k, parcelid, dateissued,
+         try_cast(replace(replace(estimatedcost, '$', ''), ',', '') AS decimal(18,2)) AS cost
+  FROM permits WHERE dateissued IS NOT NULL),
+owned AS (
+  SELECT p.k, any_value(p.parcelid) AS parcelid, any_value(p.dateissued) AS dateissued, any_value(p.cost) AS cost,
+         max(s.closingdate) AS closingdate
+  FROM permit p JOIN sales s ON s.parcelid = p.parcelid AND s.closingdate - p.dateissued < 30 GROUP BY p.k),
+per_sale AS (
+  SELECT parcelid, closingdate, min(dateissued) AS first, count(*) AS n, sum(cost) AS cost
+  FROM owned GROUP BY parcelid, closingdate)
+SELECT purchasertype, count(*) AS n_sales, count(first) AS n_followed,
+       median(first - s.closingdate)::double AS median_days, coalesce(sum(n), 0)::bigint AS n_permits,
+       coalesce(sum(cost), 0)::decimal(18,2) AS total_cost
+FROM sales s LEFT JOIN per_sale p ON s.parcelid = p.parcelid AND s.closingdate = p.closingdate
+GROUP BY purchasertype
+"""

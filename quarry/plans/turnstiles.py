@@ -18,12 +18,11 @@ from quarry.functions.geo import (STEP_KERNEL_BREAKPOINTS, STEP_KERNEL_REACH_MIL
                                   step_kernel)
 from quarry.operators import counters as C
 from quarry.operators.profile import complete_grid, equal_width_histogram, numeric_summary
-from quarry.operators.spatial import kernel_sum_over_points
+from quarry.operators.spatial import kernel_sum_over_points, with_every_point
 from quarry.session import checked_broadcast, read_table, run_folder, write_and_reload
 from quarry.sources.keyed_json import read_keyed_points, write_keyed_points
 from quarry.sources.turnstiles import TURNSTILE_SCHEMA, conform_columns, HEADER_ALIASES
 
-MAX_LANDMARKS = 10_000
 MAX_GEO_ROWS = 200_000
 
 
@@ -179,6 +178,25 @@ def counter_anomaly_context(spark: SparkSession, data_dir: str, k: int = 2) -> D
                       "kind", "offset")
 
 
+def turnstile_health_report(spark: SparkSession, data_dir: str, low: int = -3000, high: int = 8000) -> DataFrame:
+    """Per turnstile, how often its counters reset, jump or run backwards, and its longest silence in hours.
+
+    A reading is a reset if either counter fell by more than ``-low``, else a jump if either
+    rose by more than ``high``, else backward if either fell. Sound turnstiles are listed too.
+    """
+    w = Window.partitionBy(*C.DEVICE).orderBy("ts")
+    changes = [F.coalesce(F.col(c) - F.lag(c).over(w), F.lit(0)) for c in ("entries", "exits")]
+    steps = turnstile_ingest(spark, data_dir).select(
+        *C.DEVICE, F.least(*changes).alias("_low"), F.greatest(*changes).alias("_high"),
+        (F.unix_timestamp("ts") - F.lag(F.unix_timestamp("ts")).over(w)).alias("_gap"))
+    kind = F.when(F.col("_low") < low, "reset").when(F.col("_high") > high, "jump").when(F.col("_low") < 0, "backward")
+    return steps.withColumn("_kind", kind).groupBy(*C.DEVICE).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        *[F.count_if(F.col("_kind") == k).alias(f"n_{k}") for k in ("reset", "jump", "backward")],
+        (F.count_if(F.col("_kind") == "backward") / F.count(F.lit(1))).alias("backward_share"),
+        (F.max("_gap") / 3600).alias("longest_gap_hours"))
+
+
 def counter_delta_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, std, min, quartiles and max of raw deltas per measure, overall and by sign."""
     d = C.with_deltas(C.clean_readings(_raw(spark, data_dir)))
@@ -242,20 +260,12 @@ def station_locate(spark: SparkSession, data_dir: str, overrides: DataFrame | No
 
 
 def station_landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geodesic miles from every geocoded station to every landmark.
-
-    The landmark set is a fixed dimension (size checked) expanded as a constant array on
-    each station row, so no join is needed for the all-pairs output.
-    """
-    lm = _landmarks(spark, data_dir).select("name", "latitude", "longitude").limit(MAX_LANDMARKS + 1).collect()
-    if len(lm) > MAX_LANDMARKS:
-        raise ValueError(f"at most {MAX_LANDMARKS} landmarks are supported")
-    arr = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(float(a)).alias("lat"), F.lit(float(b)).alias("lng"))
-                    for n, a, b in lm]) if lm else F.array().cast("array<struct<n:string,lat:double,lng:double>>")
-    st = _geo(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    pairs = st.select(F.col("name").alias("station"), "latitude", "longitude", F.explode(arr).alias("l"))
-    return pairs.select("station", F.col("l.n").alias("landmark"),
-                        geodesic_miles("latitude", "longitude", F.col("l.lat"), F.col("l.lng")).alias("miles"))
+    """Geodesic miles from every geocoded station to every landmark."""
+    places = _landmarks(spark, data_dir).select(
+        F.col("name").alias("landmark"), F.col("latitude").alias("_plat"), F.col("longitude").alias("_plng"))
+    stations = _geo(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pairs = with_every_point(stations.select(F.col("name").alias("station"), "latitude", "longitude"), places)
+    return pairs.select("station", "landmark", geodesic_miles("latitude", "longitude", "_plat", "_plng").alias("miles"))
 
 
 def station_proximity_weight(spark: SparkSession, data_dir: str, kernel: str = "step") -> DataFrame:
@@ -401,3 +411,27 @@ SELECT g.measure, g.part, CAST(coalesce(s.n, 0) AS BIGINT) AS n, s.mean, s.std,
        CAST(s.max AS BIGINT) AS max
 FROM grid g LEFT JOIN stats s ON s.measure = g.measure AND s.part = g.part
 """
+
+TURNSTILE_HEALTH_REPORT_SQL = """
+WITH raw AS (
+  SELECT DISTINCT control_area, unit, scp, station, linename, division, date, time, "desc", entries, exits
+  FROM turnstile_log WHERE entries IS NOT NULL AND exits IS NOT NULL),
+timed AS (
+  SELECT *, try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S') AS ts FROM raw),
+readings AS (
+  SELECT * FROM timed WHERE ts IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY control_area, unit, scp, station, ts) = 1),
+steps AS (
+  SELECT control_area, unit, scp, station,
+         coalesce(entries - lag(entries) OVER w, 0) AS e, coalesce(exits - lag(exits) OVER w, 0) AS x,
+         epoch(ts) - epoch(lag(ts) OVER w) AS gap
+  FROM readings WINDOW w AS (PARTITION BY control_area, unit, scp, station ORDER BY ts)),
+kinds AS (
+  SELECT *, CASE WHEN e < -3000 OR x < -3000 THEN 'reset' WHEN e > 8000 OR x > 8000 THEN 'jump'
+                 WHEN e < 0 OR x < 0 THEN 'backward' END AS kind FROM steps)
+SELECT control_area, unit, scp, station, count(*) AS n_readings,
+       count(*) FILTER (kind = 'reset') AS n_reset, count(*) FILTER (kind = 'jump') AS n_jump,
+       count(*) FILTER (kind = 'backward') AS n_backward,
+       count(*) FILTER (kind = 'backward') / count(*) AS backward_share, max(gap) / 3600 AS longest_gap_hours
+FROM kinds GROUP BY control_area, unit, scp, station
+"""

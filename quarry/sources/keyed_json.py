@@ -1,26 +1,23 @@
-"""Keyed JSON: one object ``{name: [latitude, longitude], ...}`` in one text file."""
+"""Keyed JSON: one object ``{name: [latitude, longitude], ...}`` in text files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_KEYED_POINTS = 1_000_000
+POINTS_PER_OBJECT = 1_000_000
 
 
 def write_keyed_points(points: DataFrame, path: str, name: str = "name", lat: str = "latitude",
-                       lng: str = "longitude", max_rows: int = MAX_KEYED_POINTS) -> None:
-    """Write the point set as a single JSON object keyed by name.
+                       lng: str = "longitude") -> None:
+    """Write the point set as JSON objects keyed by name, one to a file.
 
-    A single object is one value in one file by nature, so the set must be a bounded
-    dimension; its size is checked first.
+    A million points or so share an object, as one task builds it; fewer points give a single one.
     """
-    n = points.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"keyed JSON holds at most {max_rows} points")
-    obj = points.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(
+    part = F.pmod(F.xxhash64(name), F.lit(points.count() // POINTS_PER_OBJECT + 1)).alias("part")
+    objects = points.groupBy(part).agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(
         F.col(name), F.array(F.col(lat).cast("double"), F.col(lng).cast("double")))))).alias("value"))
-    obj.coalesce(1).write.mode("overwrite").text(path)
+    objects.write.partitionBy("part").mode("overwrite").text(path)
 
 
 def read_keyed_points(spark: SparkSession, path: str, name: str = "name", lat: str = "latitude",

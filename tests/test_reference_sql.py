@@ -11,6 +11,8 @@ CASES = {
     "price_bins": (auctions.price_bins, auctions.PRICE_BINS_SQL),
     "auctions_in_box": (auctions.auctions_in_box, auctions.AUCTIONS_IN_BOX_SQL),
     "permit_counts": (auctions.permit_counts, auctions.PERMIT_COUNTS_SQL),
+    "sale_renovation_followup": (auctions.sale_renovation_followup, auctions.SALE_RENOVATION_FOLLOWUP_SQL),
+    "turnstile_health_report": (turnstiles.turnstile_health_report, turnstiles.TURNSTILE_HEALTH_REPORT_SQL),
     "neighborhood_investor_rate": (auctions.neighborhood_investor_rate, auctions.NEIGHBORHOOD_INVESTOR_RATE_SQL),
     "counter_deltas": (turnstiles.counter_deltas, turnstiles.COUNTER_DELTAS_SQL),
     "station_traffic_totals": (turnstiles.station_traffic_totals, turnstiles.STATION_TRAFFIC_TOTALS_SQL),

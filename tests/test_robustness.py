@@ -1,13 +1,17 @@
 """Operators that must hold up on many rows, long chains, reruns and odd pages."""
 
-
+import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.functions.geo import vincenty_miles_np
 from quarry.operators.components import connected_components
 from quarry.operators.density import dbscan
+from quarry.operators.neighbors import radius_counts
 from quarry.operators.ordering import exclusive_running_sum
-from quarry.plans import audio, clips
+from quarry.operators.spatial import with_every_point
+from quarry.plans import audio, clips, topics
 from quarry.session import run_folder
+from quarry.sources import keyed_json
 from quarry.sources.pages import parse_pages
 
 
@@ -60,3 +64,50 @@ def test_odd_pages_give_rows(spark):
         {"http_status": F.lit(200), "fetched_at": F.current_timestamp()})
     got = {r.page_id: (r.airline, r.status, r.flight_date is None) for r in parse_pages(pages).collect()}
     assert got == {1: ("Air X", "cancelled", True), 2: ("Air X", "cancelled", True), 3: ("Air X", "cancelled", False)}
+
+
+def test_radius_counts_near_poles_and_the_date_line(spark):
+    rng = np.random.default_rng(3)
+    spots = [(42.0, -83.0), (0.0, 180.0), (89.99, 10.0), (-60.0, -179.999), (90.0, 0.0)]
+    rows = [(f"p{i}", i, min(90.0, a + rng.normal() * 0.004), (b + rng.normal() * 0.006 + 180) % 360 - 180, int(i % 3 == 0))
+            for i, (a, b) in enumerate(spots * 40)]
+    sales = spark.createDataFrame(rows, "parcelid string, closingdate int, latitude double, longitude double, label int")
+    got = {r.parcelid: (r.tcount_0, r.ip_0, r.tcount_1, r.ip_1) for r in radius_counts(sales, sales, [0.2, 0.5]).collect()}
+    lat, lng, label = (np.array([r[i] for r in rows]) for i in (2, 3, 4))
+    for i, r in enumerate(rows):
+        miles = vincenty_miles_np(np.full(len(rows), r[2]), np.full(len(rows), r[3]), lat, lng)
+        near = [(miles < limit) & (np.arange(len(rows)) != i) for limit in (0.2, 0.5)]
+        assert got[r[0]] == tuple(int(x) for n in near for x in (n.sum(), label[n].sum()))
+
+
+def test_more_points_than_fit_into_a_plan(spark):
+    points = spark.range(12_000).select(F.col("id").alias("point"))
+    pairs = with_every_point(spark.range(3), points)
+    assert pairs.distinct().count() == pairs.count() == 36_000
+
+
+def test_similar_songs_take_many_queries(spark, sf001):
+    vectors = spark.range(20).select(F.col("id").cast("string"), F.array(F.lit(1.0), F.col("id") * 0.1).alias("weights"))
+    asked = spark.range(10_050).select(F.col("id").cast("string"))
+    got = topics.similar_songs(spark, sf001, asked, n=1, vectors=vectors).collect()
+    assert len(got) == 20 and {r.query_id: r.id for r in got}["0"] == "1"
+
+
+def test_large_point_sets_are_dealt_into_several_objects(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_json, "POINTS_PER_OBJECT", 100)
+    points = spark.range(450).select(F.col("id").cast("string").alias("name"), F.lit(1.5).alias("latitude"), F.col("id").cast("double").alias("longitude"))
+    keyed_json.write_keyed_points(points, str(tmp_path / "points"))
+    assert {tuple(r) for r in keyed_json.read_keyed_points(spark, str(tmp_path / "points")).collect()} == {tuple(r) for r in points.collect()}
+
+
+def test_a_fifth_of_each_class_is_for_testing(spark):
+    clips_made = spark.range(30).select(F.col("id").cast("string").alias("chunk_id"), (F.col("id") % 3 == 0).cast("int").alias("actual"))
+    got = audio.split_features(clips_made, 1).groupBy("actual", "split").count().collect()
+    assert {(r["actual"], r["split"]): r["count"] for r in got} == {(1, "test"): 2, (1, "train"): 8, (0, "test"): 4, (0, "train"): 16}
+
+
+def test_theme_timeline_shares_add_up(spark, sf001):
+    rows = topics.lyric_theme_timeline(spark, sf001).toPandas()
+    years = rows.groupby("year")
+    assert (years.size() == topics.N_TOPICS).all() and (rows["terms"].map(len) == 10).all()
+    assert np.allclose(years["mean_share"].sum(), years["n_lead"].sum() / years["n_songs"].first())
