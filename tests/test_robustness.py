@@ -1,11 +1,14 @@
 """Operators that must hold up on many rows, long chains, reruns and odd pages."""
 
+import json
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.functions.geo import vincenty_miles_np
 from quarry.operators.components import connected_components
 from quarry.operators.density import dbscan
+from quarry.operators.factorize import nmf_transform
 from quarry.operators.neighbors import radius_counts
 from quarry.operators.ordering import exclusive_running_sum
 from quarry.operators.spatial import with_every_point
@@ -111,3 +114,11 @@ def test_theme_timeline_shares_add_up(spark, sf001):
     years = rows.groupby("year")
     assert (years.size() == topics.N_TOPICS).all() and (rows["terms"].map(len) == 10).all()
     assert np.allclose(years["mean_share"].sum(), years["n_lead"].sum() / years["n_songs"].first())
+
+
+def test_a_loaded_topic_model_weighs_songs_as_before(spark, sf001):
+    out = run_folder(spark, "persist")
+    rows = {r.id: r.weights for r in topics.topic_model_persist(spark, sf001, out).collect()}
+    topic_rows = spark.read.text(f"{out}/nmf_16_750_0.25_1/topics").first()[0]
+    before = nmf_transform(spark.read.parquet(f"{out}/matrix"), "id", np.array(json.loads(topic_rows)["h"])).collect()
+    assert before and all(np.allclose(rows[r.id], r.w) for r in before)
