@@ -9,7 +9,8 @@ their shingle sets decides.
 
 Groups of near copies may be huge, so members of a bucket are first compared with two of them
 only. Buckets that still hold unlinked texts after that compare them across groups, in blocks of
-bounded size, so no link between groups is lost.
+bounded size, so no link between groups is lost. There each row brings a sample of its shingle set,
+all of it unless the text is long, which settles nearly every pair on the spot.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BANDS = 20
 ROWS = 5
 PLACES = BANDS * ROWS
 BLOCK_ROWS = 4_000
+SAMPLE = 512
 _LOW48 = np.uint64((1 << 48) - 1)
 
 
@@ -104,8 +106,28 @@ def _plausible(similarity: float):
     return keep
 
 
-def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, marks: np.ndarray, band: int,
-                 similarity: float) -> list[tuple[int, int]]:
+def may_be_similar(sample: np.ndarray, others: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which of the other samples may belong to a text similar to that of ``sample``.
+
+    A sample holds the ``SAMPLE`` least shingle hashes of a text, sorted. Two samples are compared up
+    to where both are complete. For texts with fewer shingles that is the similarity itself;
+    for longer ones, pairs pass down to 4.5 standard deviations below the wanted similarity.
+    """
+    last = np.iinfo(np.uint32).max
+    sizes = np.array([len(other) for other in others])
+    text, hashes = np.repeat(np.arange(len(others)), sizes), np.concatenate(others)
+    ends = np.array([other[-1] if len(other) == SAMPLE else last for other in others], np.uint32)
+    reach = np.minimum(ends, sample[-1] if len(sample) == SAMPLE else last).astype(np.uint32)
+    complete = hashes <= reach[text]
+    found = complete & (sample[np.minimum(np.searchsorted(sample, hashes), len(sample) - 1)] == hashes)
+    shared = np.bincount(text, found, len(others))
+    union = np.searchsorted(sample, reach, side="right") + np.bincount(text, complete, len(others)) - shared
+    margin = np.where(reach < last, 4.5 * np.sqrt(similarity * (1 - similarity) / np.maximum(union, 1)), 0)
+    return shared >= (similarity - margin) * union
+
+
+def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, marks: np.ndarray, samples: list[np.ndarray],
+                 band: int, similarity: float) -> list[tuple[int, int]]:
     """Plausible pairs of rows from different components, where two blocks meet from different blocks.
 
     A pair that agrees in an earlier band than this one is left to that band's bucket.
@@ -126,7 +148,10 @@ def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, mar
         same = marks[later] == marks[row]
         agree = same.sum(axis=1) >= _least_agreement(similarity)
         agree &= ~same[:, : band * ROWS].reshape(len(later), band, ROWS).all(axis=2).any(axis=1)
-        found += [(int(order[row]), int(order[x])) for x in later[agree]]
+        later = order[later[agree]]
+        if len(later):
+            similar = may_be_similar(samples[order[row]], [samples[x] for x in later], similarity)
+            found += [(int(order[row]), int(x)) for x in later[similar]]
     return found
 
 
@@ -137,12 +162,13 @@ def _similar_across(similarity: float):
         ids, key, low, high, component, block, size, band = (
             table.column(c).to_numpy() for c in ("id", "key", "low", "high", "component", "block", "size", "band"))
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, PLACES)
+        samples = [np.frombuffer(s, np.uint32) for s in table.column("sample").to_pylist()]
         new = (np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(low, prepend=-1) != 0) | (np.diff(high, prepend=-1) != 0)
         starts, found = np.flatnonzero(new), []
         for a, b in zip(starts, np.append(starts[1:], len(ids))):
             if b - a > 1 and (low[a] == high[a] or block[a:b].min() != block[a:b].max()):
                 found += [(ids[a + x], ids[a + y]) for x, y in
-                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], int(band[a]), similarity)]
+                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], samples[a:b], int(band[a]), similarity)]
         return pa.table([pa.array([max(p) for p in found], pa.int64()), pa.array([min(p) for p in found], pa.int64())], ["a", "b"])
     return compare
 
@@ -184,10 +210,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     buckets = write_and_reload(keys.join(centres, "key"), f"{folder}/buckets")
     marks = distinct.select("id", "size", "marks")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the plausible pairs (a, b) whose texts are similar, stored."""
-        close = write_and_reload(pairs, f"{folder}/{name}_close")
-        wanted = write_and_reload(close.select(F.col("a").alias("id")).union(close.select("b")).distinct(), f"{folder}/{name}_ids")
+    def shingles_of(ids: DataFrame, name: str, pack) -> DataFrame:
+        """The packed shingle set of each text in ``ids``, stored."""
+        wanted = write_and_reload(ids.distinct(), f"{folder}/{name}_ids")
         bits = spark.sparkContext.broadcast(member_bits(wanted, "id"))
 
         def shingle_rows(batches):
@@ -196,11 +221,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
                 for part in slices([chosen]):
                     text, shingles, _ = shingle_sets(part.column("text"))
                     ends = np.searchsorted(text, np.arange(part.num_rows + 1))
-                    sets = [shingles[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                    sets = [pack(shingles[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
                     yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-        sets = write_and_reload(texts.mapInArrow(shingle_rows, "id long, shingles binary").join(wanted, "id").dropDuplicates(["id"]),
+        return write_and_reload(texts.mapInArrow(shingle_rows, "id long, shingles binary").join(wanted, "id").dropDuplicates(["id"]),
                                 f"{folder}/{name}_sets")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """Those of the plausible pairs (a, b) whose texts are similar, stored."""
+        close = write_and_reload(pairs, f"{folder}/{name}_close")
+        sets = shingles_of(close.select(F.col("a").alias("id")).union(close.select("b")), name, lambda shingles: shingles)
         a, b = (sets.select(F.col("id").alias(f"id_{side}"), F.col("shingles").alias(f"set_{side}")) for side in "ab")
         checked = close.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b"))
         return write_and_reload(checked.select("a", "b", "set_a", "set_b").mapInArrow(
@@ -219,12 +249,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     others = placed.where("id != first and id != last")
     open_keys = others.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                           F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("least < most")
-    cells = others.join(open_keys, "key").select("band", "key", "id", "component", "blocks").join(marks, "id").withColumn(
+    open_rows = write_and_reload(others.join(open_keys, "key").select("band", "key", "id", "component", "blocks"), f"{folder}/open")
+    samples = shingles_of(open_rows.select("id"), "open", lambda shingles: (shingles[:SAMPLE] >> np.uint64(16)).astype(np.uint32))
+    cells = open_rows.join(marks, "id").join(samples.withColumnRenamed("shingles", "sample"), "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("band", "key", "id", "component", "size", "marks", "block", F.least("block", "other").alias("low"),
+    cells = cells.select("band", "key", "id", "component", "size", "marks", "sample", "block", F.least("block", "other").alias("low"),
                          F.greatest("block", "other").alias("high"))
-    groups_of_cells = max(1, distinct.count() // BLOCK_ROWS)
+    groups_of_cells = 1 + open_rows.count() // BLOCK_ROWS
     across = cells.withColumn("group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups_of_cells))).groupBy("group").applyInArrow(
         lambda table: compare(table.drop_columns(["group"])), "a long, b long").distinct()
     links = first.unionByName(linked(across, "across"))

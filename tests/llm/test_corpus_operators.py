@@ -15,7 +15,7 @@ from quarry.llm.exact_dedup import copy_groups
 from quarry.llm.host_reputation import judge_pages
 from quarry.llm.language_profile import judge_documents
 from quarry.llm.mixing import mix_sources
-from quarry.llm.near_dedup import near_duplicates, pairs_across
+from quarry.llm.near_dedup import SAMPLE, may_be_similar, near_duplicates, pairs_across
 from quarry.llm.packing import pack_sequences
 from quarry.llm.passages import remove_repeated_passages
 from quarry.llm.quality_model import score_quality
@@ -113,9 +113,24 @@ def test_pairs_across_components():
     r = np.random.default_rng(0)
     component, size = r.integers(0, 4, 40), r.integers(80, 110, 40)
     marks = np.where(r.random((40, 100)) < 0.83, 0, r.integers(0, 255, (40, 100))).astype(np.uint8)
-    got = {tuple(sorted(p)) for p in pairs_across(component, np.zeros(40, int), size, marks, 0, 0.8)}
+    samples = [np.flatnonzero(r.random(100) < 0.9).astype(np.uint32) for _ in range(40)]
+    similar = [[len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for b in samples] for a in samples]
+    got = {tuple(sorted(p)) for p in pairs_across(component, np.zeros(40, int), size, marks, samples, 0, 0.8)}
     assert got == {(i, j) for j in range(40) for i in range(j) if component[i] != component[j]
-                   and min(size[i], size[j]) >= 0.8 * max(size[i], size[j]) and (marks[i] == marks[j]).sum() >= 62}
+                   and similar[i][j] and min(size[i], size[j]) >= 0.8 * max(size[i], size[j]) and (marks[i] == marks[j]).sum() >= 62}
+
+
+def test_samples_pass_every_similar_pair():
+    """Whole samples decide like the sets themselves; trimmed ones of long texts may pass more, never fewer."""
+    r = np.random.default_rng(5)
+    for n in (1, 4, 150, 20_000):
+        base = np.unique(r.integers(0, 1 << 32, n, np.uint32))
+        others = [np.unique(np.concatenate([base[r.random(len(base)) >= cut], r.integers(0, 1 << 32, int(n * cut), np.uint32)]))
+                  for cut in np.repeat([0, 0.05, 0.1, 0.12, 0.3, 0.9], 5)]
+        others = [o for o in others if len(o)]
+        true = np.array([len(np.intersect1d(base, o)) / len(np.union1d(base, o)) for o in others])
+        got = may_be_similar(base[:SAMPLE], [o[:SAMPLE] for o in others], 0.8)
+        assert got[true >= 0.8].all() and not got[true < (0.8 if n < SAMPLE else 0.6)].any()
 
 
 def test_mix_meets_targets_and_repeats_itself(corpus, texts):
