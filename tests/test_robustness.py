@@ -96,6 +96,13 @@ def test_similar_songs_take_many_queries(spark, sf001):
     assert len(got) == 20 and {r.query_id: r.id for r in got}["0"] == "1"
 
 
+def test_similar_songs_do_not_depend_on_blocks(spark, sf001, monkeypatch):
+    vectors = spark.range(60).select(F.col("id").cast("string"), F.array(F.col("id") % 7 * 1.0, F.col("id") % 5 * 0.3).alias("weights")).cache()
+    whole, dealt = (monkeypatch.setattr(topics, "SONG_BLOCK", size) or sorted(
+        tuple(r)[:4] for r in topics.similar_songs(spark, sf001, vectors.select("id"), vectors=vectors).collect()) for size in (1_000, 13))
+    assert whole == dealt and len(whole) == 300
+
+
 def test_large_point_sets_are_dealt_into_several_objects(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_json, "POINTS_PER_OBJECT", 100)
     points = spark.range(450).select(F.col("id").cast("string").alias("name"), F.lit(1.5).alias("latitude"), F.col("id").cast("double").alias("longitude"))
