@@ -4,8 +4,9 @@ Every distinct run of five words (a shingle) of a text sends a Poisson process o
 rate that grows with how often it occurs, to random places of the signature; each place keeps its
 earliest arrival. A shingle stops as soon as its next arrival comes later than all that are kept.
 Two texts agree in a place with the probability Jaccard similarity of their weighted shingles.
-Texts that agree in a whole band of places are candidates, and the exact Jaccard similarity of
-their shingle sets decides.
+A second signature gives every shingle the same rate, as a passage that one text repeats more often
+than the other must not part them. Texts that agree in a whole band of places of either signature
+are candidates, and the exact Jaccard similarity of their shingle sets decides.
 
 Groups of near copies may be huge, so members of a bucket are first compared with two of them
 only. Buckets that still hold unlinked texts after that compare them across groups, in blocks of
@@ -50,11 +51,11 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> np.uint64(48)).astype(np.int64), keys & _LOW48, counts
 
 
-def signatures(text: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
-    """ProbMinHash signatures (n x PLACES) of texts with the given shingles; repeats weigh 1 + ln(count)."""
+def signatures(text: np.ndarray, shingles: np.ndarray, rate: np.ndarray, n: int) -> np.ndarray:
+    """ProbMinHash signatures (n x PLACES) of texts with the given shingles and their rates."""
     earliest = np.full(n * PLACES, np.inf)
     winner = np.zeros(n * PLACES, np.uint64)
-    seed, rate, time = mix(shingles + np.uint64(1)), 1 + np.log(counts), np.zeros(len(shingles))
+    seed, time = mix(shingles + np.uint64(1)), np.zeros(len(shingles))
     arrival = 0
     while len(seed):
         arrival += 1
@@ -69,15 +70,28 @@ def signatures(text: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n: in
     return winner.reshape(n, PLACES)
 
 
+def both_signatures(text: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """Signatures (n x 2 x PLACES) in which repeats weigh 1 + ln(count), and in which they do not count.
+
+    The two are equal for texts that repeat no shingle.
+    """
+    both = np.repeat(signatures(text, shingles, 1 + np.log(counts), n)[:, None], 2, axis=1)
+    repeats = np.bincount(text, counts > 1, n) > 0
+    of_these = repeats[text]
+    place = np.cumsum(repeats) - 1
+    both[repeats, 1] = signatures(place[text[of_these]], shingles[of_these], np.ones(of_these.sum()), int(repeats.sum()))
+    return both
+
+
 def _sketch(batches):
-    """id, digest of the shingle set, number of shingles, one byte per place, and the band keys."""
+    """id, digest of the shingle set, number of shingles, one byte per place, and the band keys of both signatures."""
     for part in slices(batches):
         text, shingles, counts = shingle_sets(part.column("text"))
         n = part.num_rows
-        signature = signatures(text, shingles, counts, n)
-        bands = np.zeros((n, BANDS), np.uint64)
+        signature = both_signatures(text, shingles, counts, n)
+        bands = np.zeros((n, 2, BANDS), np.uint64)
         for row in range(ROWS):
-            bands = mix(bands * np.uint64(31) + signature[:, row::ROWS])
+            bands = mix(bands * np.uint64(31) + signature[:, :, row::ROWS])
         bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
         size = np.bincount(text, minlength=n)
         digest = np.zeros((n, 2), np.uint64)
@@ -88,7 +102,7 @@ def _sketch(batches):
             [part.column("id").filter(pa.array(has)), pa.array([d.tobytes() for d in digest[has]], pa.binary()),
              pa.array(size[has], pa.int64()),
              pa.array([s.tobytes() for s in (signature[has] & np.uint64(255)).astype(np.uint8)], pa.binary()),
-             pa.array(list(bands[has].astype(np.int64)), pa.list_(pa.int64()))],
+             pa.array(list(bands[has].reshape(-1, 2 * BANDS).astype(np.int64)), pa.list_(pa.int64()))],
             ["id", "digest", "size", "marks", "bands"])
 
 
@@ -97,12 +111,18 @@ def _least_agreement(similarity: float) -> float:
     return PLACES * similarity - 4.5 * np.sqrt(PLACES * similarity * (1 - similarity))
 
 
+def agree_enough(marks: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Which rows agree in enough places of either signature."""
+    same = (marks == others).reshape(len(others), others.shape[1] // PLACES, PLACES).sum(axis=2)
+    return (same >= _least_agreement(similarity)).any(axis=1)
+
+
 def _plausible(similarity: float):
-    """Keep pairs whose signatures agree often enough."""
+    """Keep pairs of which either signature agrees often enough."""
     def keep(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PLACES) for c in ("marks_a", "marks_b"))
-            yield batch.filter(pa.array((a == b).sum(axis=1) >= _least_agreement(similarity))).select(["a", "b"])
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 2 * PLACES) for c in ("marks_a", "marks_b"))
+            yield batch.filter(pa.array(agree_enough(a, b, similarity))).select(["a", "b"])
     return keep
 
 
@@ -145,9 +165,9 @@ def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, mar
         if two_blocks:
             near &= block[end:] != block[row]
         later = end + np.flatnonzero(near)
-        same = marks[later] == marks[row]
-        agree = same.sum(axis=1) >= _least_agreement(similarity)
-        agree &= ~same[:, : band * ROWS].reshape(len(later), band, ROWS).all(axis=2).any(axis=1)
+        agree = agree_enough(marks[row], marks[later], similarity)
+        same = marks[later, : band * ROWS] == marks[row, : band * ROWS]
+        agree &= ~same.reshape(len(later), band, ROWS).all(axis=2).any(axis=1)
         later = order[later[agree]]
         if len(later):
             similar = may_be_similar(samples[order[row]], [samples[x] for x in later], similarity)
@@ -161,7 +181,7 @@ def _similar_across(similarity: float):
         table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
         ids, key, low, high, component, block, size, band = (
             table.column(c).to_numpy() for c in ("id", "key", "low", "high", "component", "block", "size", "band"))
-        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, PLACES)
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, 2 * PLACES)
         samples = [np.frombuffer(s, np.uint32) for s in table.column("sample").to_pylist()]
         new = (np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(low, prepend=-1) != 0) | (np.diff(high, prepend=-1) != 0)
         starts, found = np.flatnonzero(new), []
@@ -205,7 +225,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
         "id", "text_id").distinct(), f"{folder}/members")
     single = members.where("id = text_id").select("id")
     distinct = sketches.join(single, "id").dropDuplicates(["id"])
-    keys = distinct.select("id", F.posexplode("bands").alias("band", "key"))
+    # A band has the same key in both signatures where they agree.
+    keys = distinct.select("id", F.posexplode("bands").alias("band", "key")).select(
+        "id", (F.col("band") % BANDS).alias("band"), "key").distinct()
     centres = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     buckets = write_and_reload(keys.join(centres, "key"), f"{folder}/buckets")
     marks = distinct.select("id", "size", "marks")

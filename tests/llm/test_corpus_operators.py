@@ -109,6 +109,16 @@ def test_near_duplicates(corpus, texts):
     assert {r.doc_id: r.class_id for r in near_duplicates(corpus).collect()} == root
 
 
+def test_repeated_passages_do_not_part_near_duplicates(spark):
+    # Made-up words: each text has a copy with a footer of its own, repeated ten times.
+    texts = []
+    for i in range(30):
+        body, footer = (" ".join(f"{part}{i}x{k}" for k in range(n)) for part, n in (("w", 104), ("f", 16)))
+        texts += [body, " ".join([body, *[footer] * 10])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {d: d - d % 2 for d in range(60)}
+
+
 def test_pairs_across_components():
     r = np.random.default_rng(0)
     component, size = r.integers(0, 4, 40), r.integers(80, 110, 40)
