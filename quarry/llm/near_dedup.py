@@ -147,10 +147,11 @@ def may_be_similar(sample: np.ndarray, others: list[np.ndarray], similarity: flo
 
 
 def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, marks: np.ndarray, samples: list[np.ndarray],
-                 band: int, similarity: float) -> list[tuple[int, int]]:
+                 band: int, similarity: float, bands: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Plausible pairs of rows from different components, where two blocks meet from different blocks.
 
-    A pair that agrees in an earlier band than this one is left to that band's bucket.
+    With the rows' band keys ``bands`` (rows x signatures x BANDS), a pair that shares a key of an
+    earlier band than this one is left to that key's bucket.
 
     Components are taken from small to large, each against the rows after it, so one large
     component costs no more than its number of rows for each row outside it.
@@ -165,10 +166,10 @@ def pairs_across(component: np.ndarray, block: np.ndarray, size: np.ndarray, mar
         if two_blocks:
             near &= block[end:] != block[row]
         later = end + np.flatnonzero(near)
-        agree = agree_enough(marks[row], marks[later], similarity)
-        same = marks[later, : band * ROWS] == marks[row, : band * ROWS]
-        agree &= ~same.reshape(len(later), band, ROWS).all(axis=2).any(axis=1)
-        later = order[later[agree]]
+        later = order[later[agree_enough(marks[row], marks[later], similarity)]]
+        if bands is not None:
+            own, theirs = bands[order[row], :, :band], bands[later, :, :band]
+            later = later[~(theirs[:, :, None] == own).any(axis=(1, 2, 3))]
         if len(later):
             similar = may_be_similar(samples[order[row]], [samples[x] for x in later], similarity)
             found += [(int(order[row]), int(x)) for x in later[similar]]
@@ -182,13 +183,15 @@ def _similar_across(similarity: float):
         ids, key, low, high, component, block, size, band = (
             table.column(c).to_numpy() for c in ("id", "key", "low", "high", "component", "block", "size", "band"))
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, 2 * PLACES)
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, 2, BANDS)
         samples = [np.frombuffer(s, np.uint32) for s in table.column("sample").to_pylist()]
         new = (np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(low, prepend=-1) != 0) | (np.diff(high, prepend=-1) != 0)
         starts, found = np.flatnonzero(new), []
         for a, b in zip(starts, np.append(starts[1:], len(ids))):
             if b - a > 1 and (low[a] == high[a] or block[a:b].min() != block[a:b].max()):
                 found += [(ids[a + x], ids[a + y]) for x, y in
-                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], samples[a:b], int(band[a]), similarity)]
+                          pairs_across(component[a:b], block[a:b], size[a:b], marks[a:b], samples[a:b], int(band[a]), similarity,
+                                        bands[a:b])]
         return pa.table([pa.array([max(p) for p in found], pa.int64()), pa.array([min(p) for p in found], pa.int64())], ["a", "b"])
     return compare
 
@@ -230,7 +233,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
         "id", (F.col("band") % BANDS).alias("band"), "key").distinct()
     centres = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     buckets = write_and_reload(keys.join(centres, "key"), f"{folder}/buckets")
-    marks = distinct.select("id", "size", "marks")
+    marks = distinct.select("id", "size", "marks", "bands")
 
     def shingles_of(ids: DataFrame, name: str, pack) -> DataFrame:
         """The packed shingle set of each text in ``ids``, stored."""
@@ -276,7 +279,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     cells = open_rows.join(marks, "id").join(samples.withColumnRenamed("shingles", "sample"), "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("band", "key", "id", "component", "size", "marks", "sample", "block", F.least("block", "other").alias("low"),
+    cells = cells.select("band", "key", "id", "component", "size", "marks", "bands", "sample", "block", F.least("block", "other").alias("low"),
                          F.greatest("block", "other").alias("high"))
     groups_of_cells = 1 + open_rows.count() // BLOCK_ROWS
     across = cells.withColumn("group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups_of_cells))).groupBy("group").applyInArrow(

@@ -130,6 +130,18 @@ def test_pairs_across_components():
                    and similar[i][j] and min(size[i], size[j]) >= 0.8 * max(size[i], size[j]) and (marks[i] == marks[j]).sum() >= 62}
 
 
+def test_only_pairs_of_an_earlier_bucket_are_left_out():
+    """Equal marks may be chance; a pair was met before only if a whole key of an earlier band is equal."""
+    marks, sample = np.zeros((2, 100), np.uint8), np.arange(100, dtype=np.uint32)
+    pair = (np.arange(2), np.zeros(2, int), np.full(2, 100), marks, [sample, sample], 3, 0.8)
+    keys = np.arange(80).reshape(2, 2, 20)
+    assert pairs_across(*pair) == pairs_across(*pair, keys) == [(0, 1)]
+    keys[1, :, 3:] = keys[0, :, 3:]
+    assert pairs_across(*pair, keys) == [(0, 1)]
+    keys[1, 0, 2] = keys[0, 1, 2]
+    assert pairs_across(*pair, keys) == []
+
+
 def test_samples_pass_every_similar_pair():
     """Whole samples decide like the sets themselves; trimmed ones of long texts may pass more, never fewer."""
     r = np.random.default_rng(5)
