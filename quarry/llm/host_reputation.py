@@ -55,13 +55,14 @@ def name_levels(pages: DataFrame) -> DataFrame:
 
 
 def host_posteriors(pages: DataFrame) -> DataFrame:
-    """Posterior alpha and beta of every host with a labelled page; columns host, domain, suffix, outcome.
+    """Posterior alpha and beta of every host; columns host, domain, suffix, outcome.
 
-    Pages are summed to hosts before anything moves on. The strength of each level's prior comes from
+    A host without a labelled page has the posterior of its domain, or else of its suffix; both are
+    null if these have none either. Pages are summed to hosts before anything moves on. The strength of each level's prior comes from
     the method of moments: the spread of group means around their priors beyond what chance gives.
     """
-    hosts = pages.where("outcome is not null").groupBy("suffix", "domain", "host").agg(
-        F.count("*").alias("n"), F.sum("outcome").alias("good"))
+    hosts = pages.groupBy("suffix", "domain", "host").agg(
+        F.count("outcome").alias("n"), F.coalesce(F.sum("outcome"), F.lit(0.0)).alias("good"))
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = (total.good + 1) / (total.n + 2) if total.n else 0.5
     above = None
@@ -69,16 +70,17 @@ def host_posteriors(pages: DataFrame) -> DataFrame:
         keys = list(LEVELS[: LEVELS.index(level) + 1])
         groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
         if above is None:
-            groups = groups.withColumn("prior", F.lit(overall))
+            groups = groups.select("*", F.lit(overall).alias("prior"), *[F.lit(None).cast("double").alias(c) for c in ("alpha", "beta")])
         else:
-            groups = groups.join(above.select(*keys[:-1], (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior")), keys[:-1])
+            groups = groups.join(above.withColumn("prior", F.col("alpha") / (F.col("alpha") + F.col("beta"))), keys[:-1])
         noise, n = F.col("prior") * (1 - F.col("prior")), F.col("n")
-        spread = groups.agg(F.sum(n * F.pow(F.col("good") / n - F.col("prior"), 2) - noise).alias("extra"),
+        spread = groups.where("n > 0").agg(F.sum(n * F.pow(F.col("good") / n - F.col("prior"), 2) - noise).alias("extra"),
                             F.sum(noise * (n - 1)).alias("room")).first()
         alike = min(max((spread.extra or 0) / spread.room if spread.room else 0.0, 1e-3), 0.99)
         strength = 1 / alike - 1
-        above = groups.select(*keys, (F.col("prior") * strength + F.col("good")).alias("alpha"),
-                              ((1 - F.col("prior")) * strength + n - F.col("good")).alias("beta"))
+        above = groups.select(
+            *keys, F.when(n > 0, F.col("prior") * strength + F.col("good")).otherwise(F.col("alpha")).alias("alpha"),
+            F.when(n > 0, (1 - F.col("prior")) * strength + n - F.col("good")).otherwise(F.col("beta")).alias("beta"))
     return above
 
 
@@ -88,8 +90,9 @@ def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
 
     ``pages`` has a column ``outcome``: 1 for a good page, 0 for a bad one, null where unknown. The
     longest fitting rule decides; without one, a page is blocked when its host's posterior mean less
-    ``deviations`` standard deviations is below ``least``. Hosts without a labelled page are
-    allowed, as nothing speaks against them; null or odd addresses have the empty host. Repeated
+    ``deviations`` standard deviations is below ``least``. A host without a labelled page is judged
+    by its registered domain, or else by its public suffix; without labels there it is allowed, as
+    nothing speaks against it. Null or odd addresses have the empty host. Repeated
     rows and null ids give a row each, an empty table gives no rows, other columns are ignored.
     """
     host, path = url_parts(F.col(url_col))

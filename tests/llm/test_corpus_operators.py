@@ -217,6 +217,16 @@ def test_page_verdicts(spark):
     assert (got[903].verdict, got[904].verdict) == ("allow", "block")
 
 
+def test_hosts_without_labels_follow_their_domain(spark):
+    # Addresses made up for the test: two domains with labelled hosts, and hosts that have no label.
+    rows = [(i, f"http://h{i % 4}.bad.net/{i}", 0) for i in range(80)] + [(100 + i, f"http://h{i % 4}.good.net/{i}", 1) for i in range(800)]
+    new = {1000: ("new.bad.net", "block"), 1001: ("new.good.net", "allow"), 1002: ("www.unknown.info", "allow"), 1003: ("www.other.net", None)}
+    pages = spark.createDataFrame(rows + [(k, f"http://{h}/", None) for k, (h, _) in new.items()], "page_id long, url string, outcome int")
+    got = {r.page_id: r for r in judge_pages(pages).collect()}
+    assert len(got) == 884 and all(got[k].verdict == v for k, (_, v) in new.items() if v)
+    assert got[1002].bound is None and got[1000].bound < got[1003].bound < got[1001].bound
+
+
 def test_empty_tables(spark, corpus, tokenizers_dir):
     empty, labels = corpus.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     byte_path, word_path = (os.path.join(tokenizers_dir, n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
