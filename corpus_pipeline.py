@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stored stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns what is left of ``docs`` with the same
-columns; the last returns the packed pieces. A decision names documents by ``doc_id``. Rows without
-one cannot be named and pass, but for exact copies.
+columns; the last returns the packed pieces. A decision names documents by ``doc_id``, that on exact
+copies by ``doc_id`` and text. Rows without an id cannot be named and pass, but for exact copies.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.exact_dedup import copy_groups
+from quarry.llm.exact_dedup import bare_text, copy_groups
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_dedup import near_duplicates
 from quarry.llm.packing import pack_sequences
@@ -31,10 +31,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, and one row of each document."""
-    left = without(docs, copy_groups(docs), "not kept")
-    row = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256), F.lit(""))
-    return left.withColumn("_row", row).dropDuplicates(["_row"]).select(*docs.columns)
+    """Keep one document of each group of equal texts, and one row of each document and text."""
+    dropped = copy_groups(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
+    rows = docs.withColumn("_text", F.sha2(bare_text(F.col("text")), 256))
+    left = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha")), "left_anti")
+    return left.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

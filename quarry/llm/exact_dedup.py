@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import read_table, run_folder, write_and_reload
@@ -20,6 +20,11 @@ FIRST_BYTES = 64
 GROWTH = 16
 
 
+def bare_text(text: Column) -> Column:
+    """The text without its blanks, by which texts are equal; null counts as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
+
+
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of equal texts that each row belongs to, and the row of it to keep.
 
@@ -32,7 +37,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     folder = run_folder(spark, "exact_dedup")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.char_length(text).alias("n_chars"),
-                       F.regexp_replace(text, r"[\x20\x09-\x0D]+", "").alias("bare"))
+                       bare_text(F.col(text_col)).alias("bare"))
     rows = rows.select("id", "n_chars", F.sha2("bare", 256).alias("sha"), F.octet_length("bare").alias("size"),
                        F.col("bare").cast("binary").alias("rest"))
     # A row's name tells rows with a repeated id apart; the least name of a group is the group's.

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_copy
 from quarry.llm import simple8b
 from quarry.llm.exact_dedup import copy_groups
 from quarry.llm.host_reputation import judge_pages
@@ -227,6 +228,13 @@ def test_hosts_without_labels_follow_their_domain(spark):
     assert got[1002].bound is None and got[1000].bound < got[1003].bound < got[1001].bound
 
 
+def test_one_id_with_two_texts_keeps_the_unique_one(spark):
+    rows = [(1, "a copy"), (5, "a copy"), (5, "only here"), (6, "first"), (6, "second"), (6, "second"), (None, "acopy"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in keep_one_copy(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, "a copy"), (5, "only here"), (6, "first"), (6, "second"), (None, None)], key=str)
+
+
 def test_empty_tables(spark, corpus, tokenizers_dir):
     empty, labels = corpus.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     byte_path, word_path = (os.path.join(tokenizers_dir, n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
