@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 
 @dataclass
 class LinearModel:
@@ -64,13 +66,18 @@ def fit_levels(df: DataFrame, cols: list[str]) -> dict[str, list]:
 
 
 def fit_ols(df: DataFrame, y: str, categorical: list[str], numeric: list[str]) -> LinearModel:
-    """Ordinary least squares with intercept; ``coef`` is None for a rank-deficient design."""
-    model = LinearModel(categorical, numeric, fit_levels(df, categorical))
+    """Ordinary least squares with intercept; ``coef`` is None for a rank-deficient design.
+
+    Rows are first summed by their distinct inputs, so the products are formed once per combination.
+    """
+    cells = df.groupBy(*categorical, *numeric).agg(F.count(y).alias("_n"), F.sum(F.col(y).cast("double")).alias("_y")).where("_n > 0")
+    cells = stored(cells)
+    model = LinearModel(categorical, numeric, fit_levels(cells, categorical))
     xs = [F.lit(1.0)] + model.design()
     p = len(xs)
-    aggs = [F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(xs[i] * F.col(y).cast("double")).alias(f"b_{i}") for i in range(p)]
-    row = df.agg(*aggs).first()
+    aggs = [F.sum(xs[i] * xs[j] * F.col("_n")).alias(f"g_{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [F.sum(xs[i] * F.col("_y")).alias(f"b_{i}") for i in range(p)]
+    row = cells.agg(*aggs).first()
     gram = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):

@@ -309,18 +309,20 @@ def delay_regression(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, o
 def _fold_grams(t, cats: list[str], nums: list[str], levels: dict, y: str = "late_arr"):
     """Per fold, the Gram matrix of [1, all category indicators, numeric columns] and X'y, y'y, n.
 
-    One aggregate grouped by fold; every candidate design is a subset of these columns.
+    Rows are first summed by fold and distinct inputs, then one aggregate grouped by fold forms the
+    products; every candidate design is a subset of these columns.
     """
     names = ["_one"] + [f"{c}={lv}" for c in cats for lv in levels[c]] + list(nums)
     xs = [F.lit(1.0)] + [F.when(F.col(c) == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0))
                          for c in cats for lv in levels[c]] + [F.col(c).cast("double") for c in nums]
     p = len(xs)
     yy = F.col(y).cast("double")
-    aggs = [F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(xs[i] * yy).alias(f"b_{i}") for i in range(p)]
-    aggs += [F.sum(yy * yy).alias("yy"), F.count(F.lit(1)).alias("n")]
+    cells = t.groupBy("fold", *cats, *nums).agg(F.count(F.lit(1)).alias("_n"), F.sum(yy).alias("_y"), F.sum(yy * yy).alias("_yy"))
+    aggs = [F.sum(xs[i] * xs[j] * F.col("_n")).alias(f"g_{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [F.sum(xs[i] * F.col("_y")).alias(f"b_{i}") for i in range(p)]
+    aggs += [F.sum("_yy").alias("yy"), F.sum("_n").alias("n")]
     out = {}
-    for row in t.groupBy("fold").agg(*aggs).collect():
+    for row in cells.groupBy("fold").agg(*aggs).collect():
         g = np.zeros((p, p))
         for i in range(p):
             for j in range(i, p):
@@ -398,6 +400,51 @@ def delay_holdout_gain(spark: SparkSession, data_dir: str, last_days: int = 7, o
                                  "model string, n_test bigint, rmse double")
 
 
+def forecast_new_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lateness forecast for every arrival crawled after the history ends, beside what really happened.
+
+    The model (taxi time, weekday and hour) is fitted on the trimmed history alone and saved; the error of
+    the forecast and that of always predicting the history's mean are written to ``report``. ``expected`` is
+    null everywhere if the history does not determine the model.
+    """
+    out = out_dir or run_folder(spark, "forecast_new_arrivals")
+    history = write_and_reload(trimmed(spark, data_dir), f"{out}/history")
+    model = fit_ols(history, "late_arr", ["weekday", "hour"], ["taxi_sch"])
+    spark.createDataFrame([("ols", model.to_json())], "model string, spec string").write.mode("overwrite").json(f"{out}/model")
+    mean = history.agg(F.avg("late_arr")).first()[0]
+
+    last = _arrivals(spark, data_dir).agg(F.max("date")).first()[0]
+    latest = latest_fetch(parse_pages(_pages(spark, data_dir)).where("flight_date is not null"), ["f_num", "flight_date"])
+    new = latest.where(F.col("status") == "arrived").withColumnRenamed("flight_date", "date")
+    if last is not None:
+        new = new.where(F.col("date") > F.lit(last))
+    rows = write_and_reload(clean_delays(new.select(*ARRIVAL_COLUMNS)).select(
+        "f_num", F.col("date").alias("flight_date"), "weekday", "hour", "taxi_sch", "late_arr", model.predict().alias("expected")),
+        f"{out}/forecast")
+    rows.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.pow(F.col("late_arr") - F.col("expected"), 2))).alias("rmse_forecast"),
+             F.sqrt(F.avg(F.pow(F.col("late_arr") - F.lit(mean).cast("double"), 2))).alias("rmse_mean")).write.mode(
+        "overwrite").json(f"{out}/report")
+    return rows
+
+
+def flight_reliability_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per flight number, how often it is cancelled or late and how late it usually is.
+
+    History and latest crawl are merged first; a day whose latest page says cancelled is no arrival.
+    """
+    out = out_dir or run_folder(spark, "flight_reliability_report")
+    arrivals = clean_delays(flight_arrivals_upsert(spark, data_dir, out)).select("f_num", "date", "late_arr")
+    latest = latest_fetch(parse_pages(_pages(spark, data_dir)).where("flight_date is not null"), ["f_num", "flight_date"])
+    cancelled = latest.where(F.col("status") == "cancelled").select("f_num", F.col("flight_date").alias("date"))
+    days = arrivals.join(cancelled, ["f_num", "date"], "left_anti").unionByName(cancelled, allowMissingColumns=True)
+    late, n = F.col("late_arr"), F.count("late_arr")
+    stats = days.groupBy("f_num").agg(
+        n.alias("n_arrived"), F.count_if(late.isNull()).alias("n_cancelled"), F.percentile(late.cast("double"), 0.5).alias("median_late"),
+        F.avg((late > 0).cast("double")).alias("late_share"), F.avg((late > FENCE).cast("double")).alias("very_late_share"))
+    return stats.select("f_num", "n_arrived", "n_cancelled", (F.col("n_cancelled") / (F.col("n_arrived") + F.col("n_cancelled"))).alias(
+        "cancelled_share"), "median_late", "late_share", "very_late_share")
+
+
 # --- reference SQL (DuckDB dialect, tables as views named like the inputs) ------------------
 
 FLIGHT_DELAY_CLEAN_SQL = """

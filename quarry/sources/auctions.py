@@ -85,18 +85,31 @@ CLEAN_REQUIRED = ["parcelid", "address", "price", "closingdate", "councildistric
 def clean_auctions(auctions: DataFrame) -> DataFrame:
     """Labelled sales with every modelling field present, one row per (parcelid, closingdate).
 
-    Label 1 = Investor, 0 = Homebuyer; other purchaser types are dropped. Rows sharing
-    (parcelid, closingdate) keep the smallest (address, price). The de-duplication is one
-    aggregate with map-side combining, so a parcel sold many times costs no skew.
+    Label 1 = Investor, 0 = Homebuyer; other purchaser types are dropped.
+    """
+    return complete_sales(auctions.where(F.col("purchasertype").isin(*LABELS)))
+
+
+def open_auctions(auctions: DataFrame) -> DataFrame:
+    """Sales whose purchaser type is not known, complete and unique like ``clean_auctions``; ``label`` is null."""
+    known = F.coalesce(F.col("purchasertype").isin(*LABELS), F.lit(False))
+    return complete_sales(auctions.where(~known)).withColumn("label", F.lit(None).cast("int"))
+
+
+def complete_sales(auctions: DataFrame) -> DataFrame:
+    """Sales with every modelling field present, one row per (parcelid, closingdate).
+
+    Rows sharing (parcelid, closingdate) keep the smallest (address, price). The
+    de-duplication is one aggregate with map-side combining, so a parcel sold many times
+    costs no skew.
     """
     typed = auctions.select(
         "parcelid", "address", money("price").alias("price"), "closingdate", "purchasertype",
         "councildistrict", "neighborhood", F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"))
-    labelled = typed.where(F.col("purchasertype").isin(*LABELS)).withColumn(
-        "label", F.when(F.col("purchasertype") == "Investor", 1).otherwise(0))
+        F.col("longitude").cast("double").alias("longitude"),
+        F.when(F.col("purchasertype") == "Investor", 1).otherwise(0).alias("label"))
     for c in CLEAN_REQUIRED:
-        labelled = labelled.where(F.col(c).isNotNull())
+        typed = typed.where(F.col(c).isNotNull())
     best = F.min(F.struct("address", "price", "label", "councildistrict", "neighborhood",
                           "latitude", "longitude", "purchasertype")).alias("b")
-    return labelled.groupBy("parcelid", "closingdate").agg(best).select("parcelid", "closingdate", "b.*")
+    return typed.groupBy("parcelid", "closingdate").agg(best).select("parcelid", "closingdate", "b.*")
