@@ -20,8 +20,9 @@ def worker_state() -> dict:
     return sys.__dict__.setdefault("_quarry_worker_state", {})
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most ``max_bytes`` of text, or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 21,
+           max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``max_rows`` rows and ``max_bytes`` of text, or a single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -30,7 +31,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = min(at + max_rows, max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right"))))
             yield batch.slice(at, stop - at)
             at = stop
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,10 +17,11 @@ from quarry.llm.exact_dedup import copy_groups
 from quarry.llm.host_reputation import judge_pages
 from quarry.llm.language_profile import judge_documents
 from quarry.llm.mixing import mix_sources
-from quarry.llm.near_dedup import SAMPLE, may_be_similar, near_duplicates, pairs_across
+from quarry.llm.near_dedup import SAMPLE, may_be_similar, near_duplicates, pairs_across, shingle_sets
 from quarry.llm.packing import pack_sequences
 from quarry.llm.passages import remove_repeated_passages
 from quarry.llm.quality_model import score_quality
+from quarry.llm.texts import slices
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.token_store import read_token_store, write_token_store
 from quarry.session import run_folder
@@ -194,6 +196,26 @@ def test_clutter_strays_from_its_language(spark, sf001):
     assert good.where("not kept").count() <= 0.01 * good.count()
 
 
+def test_prose_in_rare_languages_stays(spark, sf001):
+    # Short made-up stories, in languages that the table does not hold; the last is clutter.
+    russian = ("Вчера вечером мы долго шли вдоль реки, потому что мост был закрыт. Старый рыбак сказал нам, что дорога станет лучше "
+               "после деревни, и дал немного хлеба. Дети смеялись, собака бежала впереди, а над полем уже стоял туман. ")
+    italian = ("Ieri sera abbiamo camminato a lungo lungo il fiume, perché il ponte era chiuso. Un vecchio pescatore ci disse che la strada "
+               "sarebbe migliorata dopo il villaggio e ci diede un po' di pane. I bambini ridevano e il cane correva avanti. ")
+    ends = "Потом наступила тихая ночь без звёзд и ветра, и каждый думал о своём доме.", "Poi venne una notte calma senza stelle, e ognuno pensava alla propria casa."
+    clutter = " ".join(f"{w}|||{i}###" for i, w in enumerate(russian.split() * 3))
+    rows = [(-1, russian + ends[0], "ru"), (-2, italian + ends[1], "it"), (-3, russian + ends[0], None), (-4, italian + ends[1], "en"), (-5, clutter, "ru")]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    judged = judge_documents(docs.unionByName(spark.createDataFrame(rows, docs.schema))).where("doc_id < 0").collect()
+    assert {r.doc_id: r.kept for r in judged} == {-1: True, -2: True, -3: True, -4: True, -5: False} and all(r.n_words >= 50 for r in judged)
+
+
+def test_many_short_texts_in_one_batch_keep_their_own_shingles():
+    batch = pa.RecordBatch.from_arrays([pa.array([f"text {i}" for i in range(70_000)])], ["text"])
+    sets = [shingle_sets(part.column("text")) for part in slices([batch])]
+    assert sum(len(np.unique(text)) for text, *_ in sets) == 70_000
+
+
 def test_quality_classifier_on_held_out_rows(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     scored = score_quality(spark.read.parquet(f"{sf001}/documents.parquet"), labels).join(labels, "doc_id").where("held_out").collect()
