@@ -42,20 +42,21 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t), F.lit(0.0)))
 
 
-def common_words(rows: DataFrame, min_words: int) -> tuple[list[str], list[str]]:
+def common_words(rows: DataFrame, min_words: int, folder: str) -> tuple[list[str], list[str]]:
     """Languages that get a reference, and the common words of all of them; columns lang and _words."""
     typical = rows.where(F.col("lang").isNotNull() & (F.size("_words") >= min_words))
-    sizes = {r.lang: r.n for r in typical.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).orderBy(
+    # No word is empty, so the count of the empty one is that of the documents.
+    short = F.array_append(F.array_distinct(F.filter("_words", lambda w: F.char_length(w) <= SHORT)), F.lit(""))
+    held = write_and_reload(typical.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")), f"{folder}/words")
+    sizes = {r.lang: r.n for r in held.where((F.col("word") == "") & (F.col("n") >= MIN_DOCUMENTS)).orderBy(
         F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
     if not sizes:
         return [], []
-    held = typical.where(F.col("lang").isin(list(sizes))).select(
-        "lang", F.explode(F.array_distinct(F.filter("_words", lambda w: F.char_length(w) <= SHORT))).alias("word"))
-    often = held.groupBy("lang", "word").agg(F.count("*").alias("n")).where(r"word rlike '^[\\p{Ll}\\p{Lo}]+$'")
     # A common word is in a tenth of the documents, so few words of a language are ranked.
     least = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(n / 10))])
+    often = held.where(F.col("lang").isin(list(sizes)) & F.col("word").rlike(r"^[\p{Ll}\p{Lo}]+$")).where(F.col("n") >= least[F.col("lang")])
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    ranked = often.where(F.col("n") >= least[F.col("lang")]).withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= COMMON)
+    ranked = often.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= COMMON)
     return sorted(sizes), sorted({r.word for r in ranked.select("word").collect()})
 
 
@@ -85,8 +86,9 @@ def judge_documents(docs: DataFrame, max_class_distance: float = 0.2, max_word_d
     are ignored.
     """
     rows = with_words(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), "text")
-    languages, common = common_words(rows, 2 * min_judged_words)
-    listed = ", ".join(f"'{w}'" for w in common) or "''"  # no word is empty
+    folder = run_folder(docs.sparkSession, "language_profile")
+    languages, common = common_words(rows, 2 * min_judged_words, folder)
+    listed = ", ".join(f"'{w}'" for w in common) or "''"
     rows = with_repeats(with_class_counts(rows))
     rows = rows.withColumn("_common", F.expr(f"filter(_words, w -> w in ({listed}))")).withColumn("_counts", F.expr(
         f"transform(array({listed}), c -> cast(size(_common) - size(array_remove(_common, c)) as long))"))
@@ -95,7 +97,7 @@ def judge_documents(docs: DataFrame, max_class_distance: float = 0.2, max_word_d
         "id", "lang", "n_words", (F.col("n_chars") - F.col("n_blank")).alias("word_chars"), "n_symbol", "n_dup_lines",
         "n_repeat_words", F.array(*CLASS_COLUMNS).alias("classes"), scriptless.alias("scriptless"),
         F.array_append("_counts", F.col("n_words") - F.size("_common")).alias("words")),
-        f"{run_folder(docs.sparkSession, 'language_profile')}/counts")
+        f"{folder}/counts")
 
     names = {"classes": "class_distance", "words": "word_distance", "scriptless": "loose_distance"}
     nearest = []
