@@ -29,10 +29,15 @@ def free_name(docs: DataFrame, name: str) -> str:
 
 
 def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a column that tells texts apart, and its name: the id, or a hash below 0 where rows share it."""
+    """``docs`` with a column that tells texts apart, and its name.
+
+    It holds the id, or a hash below 0 where rows share it. If no rows do, it is ``doc_id`` itself.
+    """
     spark, key, n = docs.sparkSession, free_name(docs, "_key"), free_name(docs, "_rows")
     shared = docs.groupBy("doc_id").agg(F.count("*").alias(n)).where((F.col(n) > 1) & F.col("doc_id").isNotNull())
-    shared = write_and_reload(shared, f"{run_folder(spark, 'corpus')}/shared_ids")  # its size is known from here on
+    shared = write_and_reload(shared, f"{run_folder(spark, 'corpus')}/shared_ids")
+    if shared.isEmpty():
+        return docs, "doc_id"
     text = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     return docs.join(shared, "doc_id", "left").withColumn(
         key, F.when(F.col(n).isNull(), F.col("doc_id").cast("long")).otherwise(-1 - F.shiftrightunsigned(text, 1))), key
