@@ -2,10 +2,12 @@
 
 Deficit round-robin: every sequence grants each source credit in proportion to its target
 share, and a document leaves its source's queue in the first round whose credit covers it.
-Credit left over, or overdrawn by a long document, carries on to the next sequence. Documents
-are dealt into buckets by hash, so that no task holds a whole source; a small table of tokens
-per bucket and source tells each bucket where its stretch of the token stream begins and which
-credit earlier buckets left behind. Sequences run on across buckets, so none is padded.
+Credit left over, or overdrawn by a long document, carries on to the next sequence. A source that
+is used up leaves its share to the others. So it is known beforehand which stretch of the token
+stream takes which part of each source, and documents are dealt into buckets by stretch: no task
+holds a whole source, and every bucket can fill its sequences to the target shares. A small table
+of tokens per bucket and source tells each bucket where its tokens begin and which credit earlier
+buckets left behind. Sequences run on across buckets, so none is padded.
 """
 
 from __future__ import annotations
@@ -43,18 +45,42 @@ def sequence_edges(first: int, last: int, total: int, length: int) -> np.ndarray
     return np.concatenate([edges, np.array([t for t in tail if t < last], np.int64)]).astype(np.int64)
 
 
-def round_robin_order(sizes: np.ndarray, source: np.ndarray, credit: np.ndarray, quantum: np.ndarray) -> np.ndarray:
+def stream_place(level: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Tokens that all sources have given once each has given ``weights`` times ``level``, or all it has."""
+    ends = np.append(0.0, np.sort(sizes / weights))
+    return np.interp(level, ends, [np.minimum(sizes, weights * end).sum() for end in ends])
+
+
+def stream_level(place: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The level at which the stream reaches ``place``: the inverse of ``stream_place``."""
+    ends = np.append(0.0, np.sort(sizes / weights))
+    return np.interp(place, [np.minimum(sizes, weights * end).sum() for end in ends], ends)
+
+
+def round_robin_order(sizes: np.ndarray, source: np.ndarray, stretch: tuple[float, float], totals: np.ndarray,
+                      weights: np.ndarray, served: np.ndarray, length: int) -> np.ndarray:
     """Order in which deficit round-robin serves documents queued by source.
 
-    A document is served in the round in which its source's credit, ``credit`` at the start plus
-    ``quantum`` a round, first covers it and all documents queued before it.
+    The documents are those for one ``stretch`` of a stream to which sources with ``totals`` tokens
+    give by ``weights``. Each round fills ``length`` tokens. A document is served in the round in
+    which its source's credit first covers it and all documents queued before it. What ``served``
+    falls short of the plan, or exceeds it, is credit from earlier stretches, of one round's share at most:
+    documents are dealt at random, so larger differences pass by themselves.
     """
     queued = np.lexsort((np.arange(len(sizes)), source))
+    of = source[queued]
     total = np.cumsum(sizes[queued])
-    begins = np.flatnonzero(np.diff(source[queued], prepend=-1))
-    before = (total[begins] - sizes[queued][begins])[np.cumsum(np.isin(np.arange(len(queued)), begins)) - 1]
+    begins = np.searchsorted(of, of)
+    given = total - (total[begins] - sizes[queued][begins])
+    held = np.bincount(source, sizes, len(totals))
+
+    first, last = stream_level(np.array(stretch), totals, weights)
+    until = np.minimum(last, totals / weights)
+    share = held * length / max(held.sum(), 1)
+    credit = np.clip(np.minimum(totals, weights * first) - served, -share, share)
+    level = first + (given - credit[of]) / held[of] * np.maximum(until - first, 0)[of]
     turn = np.empty(len(sizes))
-    turn[queued] = np.ceil((total - before - credit[queued]) / quantum[queued])
+    turn[queued] = np.ceil((stream_place(level, totals, weights) - stretch[0]) / length)
     place = np.empty(len(sizes), np.int64)
     place[queued] = np.arange(len(sizes))
     return np.lexsort((place, turn))
@@ -62,14 +88,17 @@ def round_robin_order(sizes: np.ndarray, source: np.ndarray, credit: np.ndarray,
 
 def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 2,
                    weights: dict[str | None, float] | None = None, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source") -> DataFrame:
+                   source_col: str = "source", bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
     """Tokenize every text, end it with ``end_id`` and lay all ids into sequences of ``length``.
 
     Sources share each sequence by ``weights``, or by their part of all tokens; every token is
-    placed, so a source that runs out early leaves its share to the others. One row per piece of
-    a document: its id, start, length, ids_crc32 (of the ids as little-endian unsigned 32-bit
-    integers), doc_tokens, sequence_id, offset. Null texts count as empty, null sources are one
-    source, repeated rows are packed each, an empty table gives no rows.
+    placed, so a source that runs out early leaves its share to the others, and sources without
+    a weight follow when all others are used up. One row per piece of a document: its id, start,
+    length, ids_crc32 (of the ids as little-endian unsigned 32-bit integers), doc_tokens,
+    sequence_id, offset. Null texts count as empty, null sources are one source, repeated rows
+    are packed each, an empty table gives no rows, other columns are ignored. A task holds about
+    ``bucket_tokens`` tokens, or one document if that is longer. The number of sources is that of a
+    mix's settings: their sums pass through Spark's driver.
     """
     spark = docs.sparkSession
     definition = read_tokenizer(tokenizer_path)
@@ -88,30 +117,39 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 4096, end
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     folder = run_folder(spark, "packing")
-    tokens = write_and_reload(rows.mapInArrow(tokenize, f"id {kind}, source string, n long, ids binary"), f"{folder}/tokens")
-
-    total = tokens.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    buckets = max(1, math.ceil(total / BUCKET_TOKENS))
-    tokens = tokens.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    # The draw between 0 and 1 is a document's place in its source's queue.
+    draw = F.shiftrightunsigned(F.xxhash64("id", "ids"), 11) / F.lit(float(1 << 53))
+    tokens = write_and_reload(rows.mapInArrow(tokenize, f"id {kind}, source string, n long, ids binary")
+                              .withColumn("draw", draw), f"{folder}/tokens")
+
+    sources = {r.source: r.n for r in tokens.groupBy("source").agg(F.sum("n").alias("n")).collect()}
+    total = sum(sources.values())
+    buckets = max(1, math.ceil(total / bucket_tokens))
+    given = sources if weights is None else {s: weights.get(s, 0.0) for s in sources}
+    least = 1e-9 * (sum(given.values()) or 1.0) / max(total, 1)
+    given = {s: float(w) if w > 0 else least * sources[s] for s, w in given.items()}
+    known = spark.createDataFrame([(s, n, given[s]) for s, n in sources.items()], "name string, total long, weight double")
+    place = F.col("draw") * total
+    if weights is not None:
+        level = F.col("draw") * F.col("total") / F.col("weight")
+        place = sum((F.least(F.lit(float(n)), level * given[s]) for s, n in sources.items()), F.lit(0.0))
+    tokens = tokens.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).withColumn(
+        "bucket", F.least(F.floor(place * buckets / max(total, 1)), F.lit(buckets - 1)).cast("int")).select(
+        "id", "source", "n", "ids", "draw", "bucket")
 
     # Every bucket gets a row for every source, also where the source has no document.
     per = tokens.groupBy("bucket", "source").agg(F.sum("n").alias("n"))
-    sources = per.groupBy("source").agg(F.sum("n").alias("weight"))
-    if weights is not None:
-        given = spark.createDataFrame([(k, float(v)) for k, v in weights.items()], "name string, given double")
-        sources = sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").select(
-            "source", F.coalesce("given", F.lit(0.0)).alias("weight"))
-    sources = sources.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy()))
-    grid = sources.select("source", "share", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
+    grid = known.select(F.col("name").alias("source"), "total", "weight",
+                        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
     held = per.select(F.col("bucket").alias("b"), F.col("source").alias("s"), "n")
     plan = grid.join(held, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")), "left").select(
-        "bucket", "source", "share", F.coalesce("n", F.lit(0)).alias("n"))
+        "bucket", "source", "total", "weight", F.coalesce("n", F.lit(0)).alias("n"))
     starts = per.groupBy("bucket").agg(F.sum("n").alias("n_bucket")).withColumn(
         "base", F.coalesce(F.sum("n_bucket").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     plan = plan.withColumn("served", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(starts, "bucket").select(
-        "bucket", "source", "share", "base", (F.col("share") * F.col("base") - F.col("served")).alias("credit"))
+        "bucket", "source", "total", "weight", "base", "served")
     plan = write_and_reload(plan, f"{folder}/plan")
 
     def lay_out(table: pa.Table, plan: pa.Table) -> pa.Table:
@@ -119,12 +157,14 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 4096, end
         types = [table.schema.field("id").type, *[pa.int64()] * 6]
         if not table.num_rows:
             return pa.table([pa.array([], t) for t in types], names)
-        table = table.sort_by([("id", "ascending")])
+        table = table.sort_by([("draw", "ascending"), ("id", "ascending")])
         place = {s: i for i, s in enumerate(plan.column("source").to_pylist())}
         source = np.array([place[s] for s in table.column("source").to_pylist()])
         sizes = table.column("n").to_numpy()
-        quantum = np.maximum(plan.column("share").to_numpy() * length, 1e-6)[source]
-        order = round_robin_order(sizes, source, plan.column("credit").to_numpy()[source], quantum)
+        number = table.column("bucket")[0].as_py()
+        order = round_robin_order(
+            sizes, source, (number * total / buckets, (number + 1) * total / buckets),
+            *(plan.column(c).to_numpy().astype(float) for c in ("total", "weight", "served")), length)
         parts = table.column("ids").to_pylist()
         stream = np.frombuffer(b"".join(parts[i] for i in order), dtype).astype("<u4")
 

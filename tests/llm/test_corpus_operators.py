@@ -75,6 +75,34 @@ def test_packing_places_every_token_once(corpus, texts, tokenizers_dir):
     assert all(n & (n - 1) == 0 for n in lengths) and lengths.count(256) == sum(map(len, ids.values())) // 256
 
 
+@pytest.mark.parametrize("weights", [{"a": 0.8, "b": 0.2}, None])
+def test_sequences_keep_the_shares_of_their_sources(spark, tokenizers_dir, weights):
+    numbers = np.random.default_rng(1)
+    docs = spark.createDataFrame([(i, " ".join(map(str, numbers.integers(0, 999, 60 + i % 50))), "abc"[i % 3] if i < 1800 else "a")
+                                  for i in range(2000)], "doc_id long, text string, source string")
+    sources = {r.doc_id: r.source for r in docs.collect()}
+    pieces = pack_sequences(docs, os.path.join(tokenizers_dir, "word_bpe_49k.json"), 4096, weights=weights, bucket_tokens=100_000).collect()
+    total, held = Counter(), defaultdict(Counter)
+    for r in pieces:
+        total[sources[r.doc_id]] += r.length
+        held[r.sequence_id][sources[r.doc_id]] += r.length
+    full = [held[i] for i in sorted(held) if sum(held[i].values()) == 4096]
+    assert len(full) > 60
+    # A bucket holds some 600 documents dealt at random, whose shares stray by up to 0.06; whole documents add as much.
+    if weights is None:
+        assert all(abs(h[s] / 4096 - total[s] / sum(total.values())) < 0.13 for h in full for s in "abc")
+        return
+    # "a" is used up first, then "b" goes on alone, and "c", which has no weight, comes last.
+    first, second = total["a"] / 0.8 / 4096, (total["a"] + total["b"]) / 4096
+    for i, h in enumerate(full):
+        if i < 0.9 * first:
+            assert abs(h["a"] / 4096 - 0.8) < 0.13 and h["c"] == 0
+        elif first * 1.1 < i < 0.9 * second:
+            assert h["b"] > 4000
+        elif i > second * 1.1:
+            assert h["c"] > 4000
+
+
 def test_copies(corpus, texts):
     groups = defaultdict(list)
     for d, t in texts.items():
