@@ -64,8 +64,8 @@ def round_robin_order(sizes: np.ndarray, source: np.ndarray, stretch: tuple[floa
     The documents are those for one ``stretch`` of a stream to which sources with ``totals`` tokens
     give by ``weights``. Each round fills ``length`` tokens. A document is served in the round in
     which its source's credit first covers it and all documents queued before it. What ``served``
-    falls short of the plan, or exceeds it, is credit from earlier stretches, of one round's share at most:
-    documents are dealt at random, so larger differences pass by themselves.
+    falls short of the plan, or exceeds it, is credit from earlier stretches. At most an eighth of a
+    round's share is settled at once, so that no sequence strays from the weights for it.
     """
     queued = np.lexsort((np.arange(len(sizes)), source))
     of = source[queued]
@@ -76,8 +76,8 @@ def round_robin_order(sizes: np.ndarray, source: np.ndarray, stretch: tuple[floa
 
     first, last = stream_level(np.array(stretch), totals, weights)
     until = np.minimum(last, totals / weights)
-    share = held * length / max(held.sum(), 1)
-    credit = np.clip(np.minimum(totals, weights * first) - served, -share, share)
+    most = held * length / max(held.sum(), 1) / 8
+    credit = np.clip(np.minimum(totals, weights * first) - served, -most, most)
     level = first + (given - credit[of]) / held[of] * np.maximum(until - first, 0)[of]
     turn = np.empty(len(sizes))
     turn[queued] = np.ceil((stream_place(level, totals, weights) - stretch[0]) / length)
