@@ -124,8 +124,11 @@ def nearest_lexicon_words(unknown: DataFrame, lexicon_words: DataFrame, max_dist
     Exact blocking by deletion neighbourhoods: two words within edit distance d share a
     string reachable by at most d deletions from each, so an equi-join on those strings
     finds every candidate pair; ``levenshtein`` then scores them. Ties go to the
-    alphabetically first word.
+    alphabetically first word. Words too long for any lexicon word are left out first: the
+    number of their deletions grows with the square of their length.
     """
+    longest = lexicon_words.agg(F.max(F.length("word"))).first()[0] or 0
+    unknown = unknown.where(F.length("word") <= longest + max_distance)
     u = unknown.select("word", F.explode(deletion_variants(F.col("word"), max_distance)).alias("_v"))
     lx = lexicon_words.select(F.col("word").alias("cand"),
                               F.explode(deletion_variants(F.col("word"), max_distance)).alias("_v"))

@@ -19,7 +19,7 @@ def _lev(a, b):
 def test_nearest_lexicon_words_match_brute_force(spark):
     lexicon = ["running", "ruin", "rain", "train", "brain", "stone", "store", "stare", "apple", "a", "on"]
     # Made-up misspellings, including ties, short words and words beyond distance 2.
-    unknown = ["runnin", "rainn", "stoe", "aple", "xyzzy", "tain", "o", "staree"]
+    unknown = ["runnin", "rainn", "stoe", "aple", "xyzzy", "tain", "o", "staree", "runningly", "running" * 10_000]
     lx = spark.createDataFrame([(w,) for w in lexicon], "word string")
     un = spark.createDataFrame([(w,) for w in unknown], "word string")
     got = {r.word: (r.best, r.distance) for r in T.nearest_lexicon_words(un, lx).collect()}
