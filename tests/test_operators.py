@@ -231,3 +231,16 @@ def test_mel_spectrogram_matches_naive_definition():
     got = mel_db(y.astype(np.float32))
     assert got.shape == db.shape == (128, 108)
     assert np.max(np.abs(got - db)) < 0.01
+
+
+def test_dense_tiles_are_counted_in_parts(spark, monkeypatch):
+    from quarry.operators import neighbors
+    monkeypatch.setattr(neighbors, "TILE_ROWS", 150)
+    rng = np.random.default_rng(5)
+    spots = np.round(np.column_stack([42.3 + rng.random(700) * 0.02, -83.1 + rng.normal(size=700) * 0.01]), 6)
+    rows = [(f"P{i}", "2020-01-01", float(a), float(b), i % 2) for i, (a, b) in enumerate(spots)]
+    sales = spark.createDataFrame(rows, "parcelid string, closingdate string, latitude double, longitude double, label int")
+    got = {r.parcelid: (r.tcount_0, r.ip_0) for r in radius_counts(sales, sales, [0.3]).collect()}
+    for i, (a, b) in enumerate(spots):
+        near = np.flatnonzero(vincenty_miles_np(a, b, spots[:, 0], spots[:, 1]) < 0.3)
+        assert got[f"P{i}"] == (len(near) - 1, (near % 2).sum() - i % 2)
