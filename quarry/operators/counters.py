@@ -25,6 +25,8 @@ READING_ORDER = ["ts", "entries", "exits", "linename", "division", "desc", "date
 # Station names are compared after removing these characters.
 NAME_NOISE = " -."
 MAX_STATION_DIMENSION_ROWS = 200_000
+# About as many readings are sorted by one task.
+TASK_READINGS = 1_000_000
 
 
 def raw_station_text(station="station", linename="linename") -> Column:
@@ -61,9 +63,16 @@ def valid_reading(c_entries="entries", c_exits="exits", c_ts="ts") -> Column:
     return F.col(c_entries).isNotNull() & F.col(c_exits).isNotNull() & F.col(c_ts).isNotNull()
 
 
-def by_device(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by device; later de-duplication and windows reuse it."""
-    return df.repartition(*DEVICE)
+def by_device(df: DataFrame, n_readings: int) -> DataFrame:
+    """Hash-partition rows by device; later de-duplication and windows reuse it.
+
+    Long logs get a partition for every ``TASK_READINGS``, which are not merged again, so that what a
+    task sorts does not grow with the log.
+    """
+    spark = df.sparkSession
+    parts = -(-n_readings // TASK_READINGS)
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, *DEVICE) if parts > usual else df.repartition(*DEVICE)
 
 
 def drop_adjacent_repeats(readings: DataFrame) -> DataFrame:
@@ -86,7 +95,7 @@ def drop_adjacent_repeats(readings: DataFrame) -> DataFrame:
 
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Readings with both counters and a parseable timestamp, exact repeated rows once."""
-    return drop_adjacent_repeats(by_device(with_timestamp(raw).where(valid_reading())))
+    return drop_adjacent_repeats(by_device(with_timestamp(raw).where(valid_reading()), raw.count()))
 
 
 def device_window() -> Window:

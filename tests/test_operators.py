@@ -244,3 +244,16 @@ def test_dense_tiles_are_counted_in_parts(spark, monkeypatch):
     for i, (a, b) in enumerate(spots):
         near = np.flatnonzero(vincenty_miles_np(a, b, spots[:, 0], spots[:, 1]) < 0.3)
         assert got[f"P{i}"] == (len(near) - 1, (near % 2).sum() - i % 2)
+
+
+def test_long_logs_are_dealt_to_more_tasks(spark, monkeypatch):
+    """A log of 600 made-up readings, with at most about 20 for a task."""
+    from quarry.operators import counters
+
+    rows = [("A", "R", f"{i % 150:03d}", "S", "L", "D", "01/01/2020", f"0{i // 150}:00:00", "REGULAR", i, i) for i in range(600)]
+    log = spark.createDataFrame(rows + rows[:9], ", ".join(f"{c} {'long' if c in ('entries', 'exits') else 'string'}" for c in counters.RAW_COLUMNS))
+    usual = sorted(counters.clean_readings(log).collect())
+    monkeypatch.setattr(counters, "TASK_READINGS", 20)
+    parts = [len(p) for p in counters.clean_readings(log).rdd.glom().collect()]
+    assert sum(parts) == len(usual) == 600 and max(parts) < 80 and len(parts) == 31
+    assert sorted(counters.clean_readings(log).collect()) == usual
