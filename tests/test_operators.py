@@ -257,3 +257,20 @@ def test_long_logs_are_dealt_to_more_tasks(spark, monkeypatch):
     parts = [len(p) for p in counters.clean_readings(log).rdd.glom().collect()]
     assert sum(parts) == len(usual) == 600 and max(parts) < 80 and len(parts) == 31
     assert sorted(counters.clean_readings(log).collect()) == usual
+
+
+def test_crowded_tiles_are_counted_by_several_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "PART_QUERIES", 40)
+    spots = spark.range(300).select((F.lit(42.3) + F.col("id") * 1e-6).alias("_lat"), F.lit(-83.1).alias("_lng"), F.lit(1).alias("_n"), F.lit(0).alias("_p"))
+    seen, plain = spark.sparkContext.accumulator(0), neighbors.sums_within
+
+    def counted(at, *rest):
+        seen.add(1)
+        return plain(at, *rest)
+    monkeypatch.setattr(neighbors, "sums_within", counted)
+    got = neighbors._counts_near(spots.select("_lat", "_lng"), spots, [0.5]).collect()
+    assert len(got) == 300 and {r._all_0 for r in got} == {300} and seen.value >= 8
