@@ -47,16 +47,14 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, lo: float, hi: f
     if bins <= 0 or not hi > lo:
         raise ValueError("need bins > 0 and hi > lo")
     step = (hi - lo) / bins
-    v = F.col(value).cast("double")
-    b = F.floor((v - F.lit(lo)) * F.lit(bins / (hi - lo))).cast("long")
-    b = F.when(b >= bins, F.lit(bins - 1)).otherwise(b)
-    lower = b.cast("double") * F.lit(step) + F.lit(lo)
-    b = F.when(v < lower, b - 1).otherwise(b)
-    upper = (b + 1).cast("double") * F.lit(step) + F.lit(lo)
-    b = F.when((v >= upper) & (b != bins - 1), b + 1).otherwise(b)
     keys = [group_col] if group_col else []
-    counts = (df.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-              .groupBy(*keys, b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    v, b = F.col("_v"), F.col("_b")
+    # Each step is a column of its own, so that the next one does not work it out again wherever it is named.
+    placed = df.select(*keys, F.col(value).cast("double").alias("_v")).where((v >= F.lit(lo)) & (v <= F.lit(hi))) \
+        .withColumn("_b", F.least(F.floor((v - F.lit(lo)) * F.lit(bins / (hi - lo))).cast("long"), F.lit(bins - 1))) \
+        .withColumn("_b", F.when(v < b.cast("double") * F.lit(step) + F.lit(lo), b - 1).otherwise(b)) \
+        .withColumn("_b", F.when((v >= (b + 1).cast("double") * F.lit(step) + F.lit(lo)) & (b != bins - 1), b + 1).otherwise(b))
+    counts = placed.groupBy(*keys, b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spark = df.sparkSession
     if group_col:
         # One histogram per group value: each group lists every bin number.

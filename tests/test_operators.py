@@ -274,3 +274,12 @@ def test_crowded_tiles_are_counted_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "sums_within", counted)
     got = neighbors._counts_near(spots.select("_lat", "_lng"), spots, [0.5]).collect()
     assert len(got) == 300 and {r._all_0 for r in got} == {300} and seen.value >= 8
+
+
+def test_histogram_places_each_value_in_one_small_step(spark):
+    """The plan names a value a few times for each row, not once for every branch of every step."""
+    from quarry.operators.profile import equal_width_histogram
+
+    rows = spark.range(100).selectExpr("hash(id) % 1000 as costly")
+    plan = equal_width_histogram(rows, "costly", 7, -900.0, 900.0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FLOOR") <= 2
