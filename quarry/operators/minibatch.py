@@ -2,11 +2,13 @@
 
 Each model sees the rows of all other folds once a pass, in a new seeded order, and is updated after
 every batch. Rows reach a fold's task sorted by pass and draw, so the task holds the network and one
-batch, whatever the size of the table; folds train side by side.
+batch, whatever the size of the table; folds train side by side. Small tables are trained in one job,
+large ones in a job for each pass or a few, so that no task sorts all passes at once.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,8 @@ from quarry.functions.hashing import seeded_order
 from quarry.session import run_folder, write_and_reload
 
 HIDDEN = 16
+# A task sorts about as many rows at a time, or those of one pass.
+SORTED_ROWS = 100_000
 
 
 class Network:
@@ -79,16 +83,30 @@ def train_folds(rows: DataFrame, key: str, folds: list[int], passes: int, batch_
     a fold's last row has nulls there and the trained ``weights``. The rows left over at the end of a
     pass that do not fill a batch are not used in it. Folds without a full batch have no rows.
     """
+    together = min(passes, max(1, SORTED_ROWS // max(rows.count(), 1)))
+    path, networks = f"{run_folder(rows.sparkSession, 'minibatch')}/trained", {}
+    for first in range(1, passes + 1, together):
+        last = min(first + together - 1, passes)
+        part = write_and_reload(_train_passes(rows, key, folds, first, last, networks, batch_size, seed), f"{path}/until={last}")
+        networks = {r["fold"]: pickle.loads(r["network"]) for r in part.where("network is not null").collect()}  # one small network a fold
+    trained = rows.sparkSession.read.parquet(path)
+    return trained.where((F.col("until") == passes) | F.col("network").isNull()).drop("until", "network")
+
+
+def _train_passes(rows: DataFrame, key: str, folds: list[int], first: int, last: int, networks: dict[int, Network],
+                  batch_size: int, seed: int) -> DataFrame:
+    """Passes ``first`` to ``last`` of ``train_folds``, going on from the state of ``networks``; the new state is in column ``network``."""
     others = rows.select("label", "x", F.col(key).alias("key"), "fold").withColumn(
         "model", F.explode(F.filter(F.array(*map(F.lit, folds)), lambda f: f != F.col("fold")))).withColumn(
-        "epoch", F.explode(F.sequence(F.lit(1), F.lit(passes))))
+        "epoch", F.explode(F.sequence(F.lit(first), F.lit(last))))
     ordered = others.select("model", "epoch", seeded_order(seed, "model", "epoch", "key").alias("draw"), "key", "label", "x").repartitionByRange(
         len(folds), "model").sortWithinPartitions("model", "epoch", "draw", "key")
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, at, done = None, (None, None), 0
         x, label = np.zeros((0, 0)), np.zeros(0, np.int64)
-        names, types = ["fold", "epoch", "batch", "loss", "weights"], [pa.int32()] * 3 + [pa.float64(), pa.binary()]
+        names = ["fold", "epoch", "batch", "loss", "weights", "network"]
+        types = [pa.int32()] * 3 + [pa.float64(), pa.binary(), pa.binary()]
 
         def emit(found):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
@@ -104,22 +122,22 @@ def train_folds(rows: DataFrame, key: str, folds: list[int], passes: int, batch_
                 if (model[begin], epoch[begin]) != at:
                     if model[begin] != at[0]:
                         if network is not None and network.steps:
-                            found.append((at[0], None, None, None, network.packed()))
+                            found.append((at[0], None, None, None, network.packed(), pickle.dumps(vars(network))))
                         network = Network(values.shape[1], [seed, int(model[begin])])
+                        vars(network).update(networks.get(int(model[begin]), {}))
                     at, done = (int(model[begin]), int(epoch[begin])), 0
                     x, label = values[:0], labels[:0]
                 x, label = np.concatenate([x, values[begin:end]]), np.concatenate([label, labels[begin:end]])
                 while len(x) >= batch_size:
                     done += 1
-                    found.append((*at, done, network.update(x[:batch_size], label[:batch_size]), None))
+                    found.append((*at, done, network.update(x[:batch_size], label[:batch_size]), None, None))
                     x, label = x[batch_size:], label[batch_size:]
             if found:
                 yield emit(found)
         if network is not None and network.steps:
-            yield emit([(at[0], None, None, None, network.packed())])
+            yield emit([(at[0], None, None, None, network.packed(), pickle.dumps(vars(network)))])
 
-    return write_and_reload(ordered.mapInArrow(train, "fold int, epoch int, batch int, loss double, weights binary"),
-                            f"{run_folder(rows.sparkSession, 'minibatch')}/trained")
+    return ordered.mapInArrow(train, "fold int, epoch int, batch int, loss double, weights binary, network binary")
 
 
 def score_folds(rows: DataFrame, key: str, trained: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import minibatch
 from quarry.operators.minibatch import Network, probabilities, score_folds, train_folds, unpacked
 from quarry.plans import audio, detector
 
@@ -43,6 +44,22 @@ def test_every_pass_takes_all_full_batches(spark):
     assert train_folds(rows.limit(0), "id", [0, 1], 2).count() == 0 and train_folds(rows.limit(5), "id", [0, 1], 2).count() == 0
 
 
+def test_large_tables_train_pass_by_pass_with_the_same_result(spark, monkeypatch):
+    r = np.random.default_rng(4)
+    rows = spark.createDataFrame([(i, int(v[0] > 0), i % 2, v.tolist()) for i, v in enumerate(r.normal(size=(50, 3)))], "id long, label int, fold int, x array<double>")
+    at_once = train_folds(rows, "id", [0, 1], 5, batch_size=4).collect()
+    sorted_passes, plain = [], minibatch._train_passes
+
+    def noted(rows, key, folds, first, last, *rest):
+        sorted_passes.append(last - first + 1)
+        return plain(rows, key, folds, first, last, *rest)
+    monkeypatch.setattr(minibatch, "_train_passes", noted)
+    monkeypatch.setattr(minibatch, "SORTED_ROWS", 100)
+    in_parts = train_folds(rows, "id", [0, 1], 5, batch_size=4).collect()
+    assert sorted_passes == [2, 2, 1]
+    assert sorted(map(str, in_parts)) == sorted(map(str, at_once)) and len(at_once) == 2 * 5 * 6 + 2
+
+
 def test_detector_learns_from_stored_spectrograms(spark, sf001, tmp_path):
     losses = detector.detector_crossval_losses(spark, sf001, out_dir=str(tmp_path)).toPandas()
     assert np.isfinite(losses.loss).all() and (losses.loss >= 0).all()
