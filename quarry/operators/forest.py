@@ -13,8 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import run_folder, write_and_reload
@@ -22,6 +24,9 @@ from quarry.session import run_folder, write_and_reload
 BINS = 32
 #: Chances of a row being drawn at most 0, 1, 2, ... times in a sample as large as the table (Poisson with mean 1).
 DRAWN = np.cumsum([0.36787944117, 0.36787944117, 0.18393972059, 0.06131324020, 0.01532831005, 0.00306566201, 0.00051094367])
+#: The same by the leading 16 bits of a hash, and whether further bits decide.
+DRAWN_BY_BITS = np.searchsorted(DRAWN, np.arange(1 << 16) / (1 << 16), side="right")
+UNDECIDED = DRAWN_BY_BITS != np.searchsorted(DRAWN, np.arange(1, (1 << 16) + 1) / (1 << 16), side="right")
 
 
 @dataclass
@@ -43,6 +48,14 @@ class Forest:
         right = bins[np.arange(len(bins)), feature] > self.bound[tree][node]
         return np.where(feature >= 0, 2 * node + 1 + right, node)
 
+    def shares(self, tree: int, columns: np.ndarray, node: int = 0) -> np.ndarray | float:
+        """Share of class 1 in the leaf that each row reaches from ``node``; ``columns`` holds a row for each feature."""
+        feature = self.feature[tree, node]
+        if feature < 0:
+            return self.share[tree, node]
+        right, left = (self.shares(tree, columns, 2 * node + side) for side in (2, 1))
+        return np.where(columns[feature] > self.bound[tree, node], right, left)
+
 
 def drawn_weights(keys: np.ndarray, tree: int, seed: int) -> np.ndarray:
     """How often the sample of ``tree`` holds each row."""
@@ -51,7 +64,10 @@ def drawn_weights(keys: np.ndarray, tree: int, seed: int) -> np.ndarray:
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
         h ^= h >> np.uint64(31)
-    return np.searchsorted(DRAWN, (h >> np.uint64(11)) / float(1 << 53), side="right")
+    bits = (h >> np.uint64(48)).view(np.int64)
+    drawn, unsure = DRAWN_BY_BITS.take(bits), np.flatnonzero(UNDECIDED.take(bits))
+    drawn[unsure] = np.searchsorted(DRAWN, (h[unsure] >> np.uint64(11)) / float(1 << 53), side="right")
+    return drawn
 
 
 def candidates(tree: int, level: int, n_features: int, tried: int, seed: int) -> np.ndarray:
@@ -88,8 +104,8 @@ def best_splits(counts: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, np.n
     return np.where(flat[node, best] > 1e-7, tried[node, slot], -1), bound, shares
 
 
-def binned_rows(rows: DataFrame, key_cols: list[str], features: str, label: str) -> DataFrame:
-    """Columns key, label and bins: each feature of an array column as one of ``BINS`` ranges with about equally many rows.
+def bin_cuts(rows: DataFrame, features: str) -> list[list[float]]:
+    """Cuts of each feature of an array column into at most ``BINS`` ranges with about equally many rows.
 
     Features with fewer values keep them apart.
     """
@@ -97,10 +113,19 @@ def binned_rows(rows: DataFrame, key_cols: list[str], features: str, label: str)
     size = size[0] if size else 0
     parts = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
     cuts = rows.agg(*[F.percentile_approx(F.col(features)[i], parts, F.lit(10_000)).alias(f"c{i}") for i in range(size)]).first() if size else []
-    cuts = [sorted(set(c or [])) for c in cuts]
-    # A value's bin is the number of cuts below it, so a cut is the greatest value of its bin.
-    bins = [sum((F.when(F.col(features)[i] > c, 1).otherwise(0) for c in own), F.lit(0)).cast("byte") for i, own in enumerate(cuts)]
-    return rows.select(F.xxhash64(*key_cols).alias("key"), F.col(label).cast("int").alias("label"), F.array(*bins).cast("array<byte>").alias("bins"))
+    return [sorted(set(c or [])) for c in cuts]
+
+
+def bins_of(features: Column, cuts: list[list[float]]) -> Column:
+    """The bin of each feature: the number of cuts below its value, so a cut is the greatest value of its bin."""
+    bins = [sum((F.when(features[i] > c, 1).otherwise(0) for c in own), F.lit(0)).cast("byte") for i, own in enumerate(cuts)]
+    return F.array(*bins).cast("array<byte>")
+
+
+def binned_rows(rows: DataFrame, key_cols: list[str], features: str, label: str, cuts: list[list[float]] | None = None) -> DataFrame:
+    """Columns key, label and bins (by ``cuts``, or those of the rows themselves)."""
+    cuts = bin_cuts(rows, features) if cuts is None else cuts
+    return rows.select(F.xxhash64(*key_cols).alias("key"), F.col(label).cast("int").alias("label"), bins_of(F.col(features), cuts).alias("bins"))
 
 
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,10 +150,12 @@ def grow_forest(binned: DataFrame, class_weights: tuple[float, float], trees: in
         def count(batches):
             forest = shared.value
             totals: dict[int, np.ndarray] = {}
+            tries = [candidates(tree, level, n_features, tried, seed) for tree in range(trees)]
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 keys, label, bins = _arrays(batch)
+                columns = np.ascontiguousarray((bins * 2 + label[:, None]).T)
                 for tree in range(trees):
                     weight = drawn_weights(keys, tree, seed)
                     node = np.zeros(len(keys), np.int64)
@@ -138,9 +165,14 @@ def grow_forest(binned: DataFrame, class_weights: tuple[float, float], trees: in
                     if not len(here):
                         continue
                     node = node[here] - start
-                    chosen = candidates(tree, level, n_features, tried, seed)[node]
-                    cell = ((node[:, None] * tried + np.arange(tried)) * BINS + bins[here[:, None], chosen]) * 2 + label[here, None]
-                    n = np.bincount(cell.ravel(), np.repeat(weight[here], tried), width * tried * BINS * 2).astype(np.int64)
+                    if width <= 4:  # With few nodes it is faster to count them one by one.
+                        parts = [here[node == k] for k in range(width)] if level else [here]
+                        n = np.concatenate([np.bincount(columns[f].take(part), weight.take(part), BINS * 2)
+                                            for part, chosen in zip(parts, tries[tree]) for f in chosen]).astype(np.int64)
+                    else:
+                        chosen = tries[tree][node]
+                        cell = ((node[:, None] * tried + np.arange(tried)) * BINS + bins[here[:, None], chosen]) * 2 + label[here, None]
+                        n = np.bincount(cell.ravel(), np.repeat(weight[here], tried), width * tried * BINS * 2).astype(np.int64)
                     totals[tree] = totals[tree] + n if tree in totals else n
             for tree, n in totals.items():
                 some = np.flatnonzero(n)
@@ -218,3 +250,51 @@ def forest_grid(rows: DataFrame, key_cols: list[str], features: str, label: str,
     """``grid_accuracy`` of one forest grown on ``rows``; no rows give an empty result."""
     binned = write_and_reload(binned_rows(rows, key_cols, features, label), f"{run_folder(rows.sparkSession, 'forest')}/binned")
     return grid_accuracy(binned, grow_forest(binned, class_weights, max(sizes), max(depths), seed), sizes, depths)
+
+
+@dataclass
+class ForestModel:
+    """A grown forest with the cuts of its features."""
+
+    forest: Forest
+    cuts: list[list[float]]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` (of classes 0 and 1, the mean share over all trees) and ``prediction`` to rows with a vector ``features``."""
+        shared = rows.sparkSession.sparkContext.broadcast(self.forest)
+
+        @F.pandas_udf("double")
+        def share(bins: pd.Series) -> pd.Series:
+            forest, columns = shared.value, np.ascontiguousarray(np.stack(bins.to_numpy()).T) if len(bins) else np.zeros((0, 0))
+            total = np.zeros(len(bins))
+            for tree in range(len(forest.feature)):
+                total += forest.shares(tree, columns)
+            return pd.Series(total / len(forest.feature))
+
+        p = F.col("_share")
+        return rows.withColumn("_share", share(bins_of(vector_to_array("features"), self.cuts))).withColumns({
+            "probability": array_to_vector(F.array(1 - p, p)), "prediction": (p > 0.5).cast("double")}).drop("_share")
+
+    def save(self, rows: DataFrame, path: str) -> None:
+        """Write a row for each tree, and the cuts."""
+        f, spark = self.forest, rows.sparkSession
+        trees = [(t, f.feature[t].tolist(), f.bound[t].tolist(), f.share[t].tolist()) for t in range(len(f.feature))]
+        spark.createDataFrame(trees, "tree int, feature array<int>, bound array<int>, share array<double>").write.mode("overwrite").parquet(f"{path}/trees")
+        spark.createDataFrame(list(enumerate(self.cuts)), "feature int, cuts array<double>").write.mode("overwrite").parquet(f"{path}/cuts")
+
+
+@dataclass
+class ForestClassifier:
+    """Fits a forest to rows with columns ``features`` (vector), ``label`` and ``w``, a weight for each class."""
+
+    key_cols: list[str]
+    trees: int
+    depth: int
+    seed: int = 42
+
+    def fit(self, rows: DataFrame) -> ForestModel:
+        weights = {r["label"]: r["w"] for r in rows.groupBy("label").agg(F.first("w").alias("w")).collect()}
+        plain = rows.select(*self.key_cols, "label", vector_to_array("features").alias("x"))
+        cuts = bin_cuts(plain, "x")
+        binned = write_and_reload(binned_rows(plain, self.key_cols, "x", "label", cuts), f"{run_folder(rows.sparkSession, 'forest')}/binned")
+        return ForestModel(grow_forest(binned, (weights.get(0, 0.0), weights.get(1, 0.0)), self.trees, self.depth, self.seed), cuts)

@@ -77,3 +77,25 @@ def test_no_rows_and_one_class(spark, binned):
     rows = spark.createDataFrame([(1, 1, [0.5]), (2, 1, [0.7])], "id long, y int, x array<double>")
     assert forests.forest_grid(rows.limit(0), ["id"], "x", "y", (1.0, 1.0), (2,), (2,)).count() == 0
     assert forests.forest_grid(rows, ["id"], "x", "y", (0.0, 1.0), (2,), (2,)).first().train_acc == 1.0
+
+
+def test_a_fitted_forest_scores_new_rows_by_its_own_bins(spark, tmp_path):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    r = np.random.default_rng(9)
+    x = r.random((300, 3))
+    rows = spark.createDataFrame([(i, int(a[0] > 0.6), 1.0 + int(a[0] > 0.6), a.tolist()) for i, a in enumerate(x)], "id long, label int, w double, x array<double>")
+    rows = rows.withColumn("features", array_to_vector("x")).drop("x").repartition(3)
+    model = forests.ForestClassifier(["id"], trees=1500, depth=2, seed=3).fit(rows.where("id < 200"))
+    got = model.transform(rows).select("id", "label", "prediction", vector_to_array("probability")[1].alias("p")).orderBy("id").toPandas()
+    bins = np.array([[sum(v > c for c in cuts) for v, cuts in zip(a, model.cuts)] for a in x])
+    want = np.zeros(300)
+    for tree in range(1500):
+        node = np.zeros(300, np.int64)
+        for _ in range(2):
+            node = model.forest.descend(tree, bins, node)
+        want += model.forest.share[tree][node] / 1500
+    assert got.p.to_numpy() == pytest.approx(want) and (got.prediction == (got.p > 0.5)).all()
+    assert (got.prediction == got.label)[200:].mean() > 0.9
+    model.save(rows, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/trees").count() == 1500
