@@ -283,3 +283,20 @@ def test_histogram_places_each_value_in_one_small_step(spark):
     rows = spark.range(100).selectExpr("hash(id) % 1000 as costly")
     plan = equal_width_histogram(rows, "costly", 7, -900.0, 900.0)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("FLOOR") <= 2
+
+
+def test_neighbours_are_counted_without_measuring_every_pair(monkeypatch):
+    """Near a pole and across the date line too; only pairs at a radius, to the last bits, need the long formula."""
+    from quarry.operators import neighbors
+
+    rng = np.random.default_rng(3)
+    measured, plain = [], neighbors.vincenty_miles_np
+    monkeypatch.setattr(neighbors, "vincenty_miles_np", lambda *places: measured.append(np.broadcast(*places).size) or plain(*places))
+    for lat, lng, stretch in ((42.3, -83.1, 1), (60, 180, 2), (89.9, 0, 500)):
+        spots = np.column_stack([lat + rng.normal(size=900) * 0.01, (lng + rng.normal(size=900) * 0.01 * stretch + 180) % 360 - 180])
+        weights = np.column_stack([rng.integers(1, 4, 900), rng.integers(0, 2, 900)])
+        got = neighbors.sums_within(spots, spots, weights, [0.1, 0.5])
+        for i, (a, b) in enumerate(spots):
+            miles = plain(a, b, spots[:, 0], spots[:, 1])
+            assert np.array_equal(got[i], [weights[miles < r].sum(axis=0) for r in (0.1, 0.5)])
+    assert sum(measured) < 900
