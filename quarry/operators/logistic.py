@@ -40,6 +40,22 @@ def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack([x, np.ones(len(x))]), batch.column("label").to_numpy(), batch.column("fold").to_numpy()
 
 
+def curvatures(x: np.ndarray, bend: np.ndarray) -> np.ndarray:
+    """``x.T @ diag(b) @ x`` for each column b of ``bend``, as one row each.
+
+    Products of inputs are the same for all models, so they are made once and summed by one matrix product.
+    """
+    width = x.shape[1]
+    one, other = np.triu_indices(width)
+    half = np.zeros((bend.shape[1], len(one)))
+    for i in range(0, len(x), 2048):
+        part = x[i: i + 2048].T
+        half += bend[i: i + 2048].T @ (part[one] * part[other]).T
+    full = np.empty((len(half), width, width))
+    full[:, one, other] = full[:, other, one] = half
+    return full.reshape(len(half), -1)
+
+
 def newton_sums(rows: DataFrame, models: np.ndarray, weights: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """Loss, slope and curvature of each model, side by side in its row."""
     n_models, width = models.shape
@@ -52,12 +68,11 @@ def newton_sums(rows: DataFrame, models: np.ndarray, weights: np.ndarray, folds:
             x, label, fold = columns(batch)
             weight = weights[:, label].T * (fold[:, None] != folds)
             margin = x @ models.T
-            p = np.exp(-np.logaddexp(0, -margin))
-            sums[:, 0] += (weight * (np.logaddexp(0, margin) - label[:, None] * margin)).sum(axis=0)
+            surprise = np.logaddexp(0, -margin)  # of class 1; that of class 0 is greater by the margin
+            p = np.exp(-surprise)
+            sums[:, 0] += (weight * (surprise + (1 - label[:, None]) * margin)).sum(axis=0)
             sums[:, 1: 1 + width] += (weight * (p - label[:, None])).T @ x
-            bend = weight * p * (1 - p)
-            for m in range(n_models):
-                sums[m, 1 + width:] += ((x * bend[:, [m]]).T @ x).ravel()
+            sums[:, 1 + width:] += curvatures(x, weight * p * (1 - p))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "value"])
 
     total = np.zeros(n_models * (1 + width + width * width))

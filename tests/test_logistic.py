@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from quarry.operators.logistic import Setting, class_weights, fit_settings, held_out_f1
+from quarry.operators.logistic import Setting, class_weights, curvatures, fit_settings, held_out_f1
 from quarry.plans.purchasers import make_model
 
 SETTINGS = [Setting(p, c, f) for p in ("l1", "l2") for c in (0.01, 1.0, 100.0) for f in (0, 1, 2)]
@@ -50,3 +50,11 @@ def test_scores_equal_those_of_a_single_fit(rows, penalty):
 def test_missing_rows_and_classes(rows):
     assert held_out_f1(rows.limit(0), SETTINGS, fit_settings(rows.limit(0), SETTINGS)).tolist() == [0.0] * len(SETTINGS)
     assert held_out_f1(rows.where("label = 0"), SETTINGS[-1:], fit_settings(rows.where("label = 0"), SETTINGS[-1:])).tolist() == [0.0]
+
+
+def test_curvatures_of_all_models_come_from_shared_products():
+    r = np.random.default_rng(8)
+    x, bend = r.normal(size=(5000, 6)), r.random((5000, 9))
+    got = curvatures(x, bend).reshape(9, 6, 6)
+    assert np.allclose(got, [(x * b[:, None]).T @ x for b in bend.T], rtol=1e-10, atol=1e-8)
+    assert not curvatures(x[:0], bend[:0]).any()
