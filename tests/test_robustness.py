@@ -103,6 +103,22 @@ def test_similar_songs_do_not_depend_on_blocks(spark, sf001, monkeypatch):
     assert whole == dealt and len(whole) == 300
 
 
+def test_thousands_of_songs_are_compared_in_few_blocks(spark, sf001, monkeypatch):
+    """Made-up songs in groups of equal ones, some without any weight: ties go to the smaller id."""
+    compared, plain = spark.sparkContext.accumulator(0), topics._closest
+
+    def counted(n):
+        compare = plain(n)
+        return lambda songs, asked: compared.add(1) or compare(songs, asked)
+    monkeypatch.setattr(topics, "_closest", counted)
+    vectors = spark.range(9_000).select(F.format_string("%05d", "id").alias("id"), F.array(F.col("id") % 900 * 1.0, F.when(F.col("id") % 900 == 0, 0.0).otherwise(1.0)).alias("weights"))
+    got = topics.similar_songs(spark, sf001, vectors.select("id"), n=3, vectors=vectors).collect()
+    assert compared.value <= 4 and len(got) == 27_000
+    first = {(int(r.query_id), r.rank): int(r.id) for r in got}
+    assert all(first[q, k + 1] == [i for i in range(q % 900, 9_000, 900) if i != q][k] for q in range(9_000) if q % 900 for k in range(3))
+    assert [first[900, k] for k in (1, 2, 3)] == [0, 1, 2]
+
+
 def test_large_point_sets_are_dealt_into_several_objects(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_json, "POINTS_PER_OBJECT", 100)
     points = spark.range(450).select(F.col("id").cast("string").alias("name"), F.lit(1.5).alias("latitude"), F.col("id").cast("double").alias("longitude"))
