@@ -259,6 +259,20 @@ def test_long_logs_are_dealt_to_more_tasks(spark, monkeypatch):
     assert sorted(counters.clean_readings(log).collect()) == usual
 
 
+def test_health_of_long_logs_is_judged_in_more_tasks(spark, tmp_path, monkeypatch):
+    """600 made-up readings of 150 turnstiles, with at most about 20 for a task."""
+    from quarry.operators import counters
+    from quarry.plans import turnstiles
+
+    rows = [("A", "R", f"{i % 150:03d}", "S", "L", "D", "01/01/2020", f"0{i // 150}:00:00", "REGULAR", i, i) for i in range(600)]
+    spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c in ('entries', 'exits') else 'string'}" for c in counters.RAW_COLUMNS)).write.parquet(f"{tmp_path}/turnstile_log.parquet")
+    spark.createDataFrame([("S - L", 40.7, -74.0)], "name string, latitude double, longitude double").write.parquet(f"{tmp_path}/station_geo.parquet")
+    monkeypatch.setattr(counters, "TASK_READINGS", 20)
+    report = turnstiles.turnstile_health_report(spark, str(tmp_path))
+    assert report.rdd.getNumPartitions() == 30
+    assert {(r.n_readings, r.n_reset, r.n_jump, r.n_backward, r.longest_gap_hours) for r in report.collect()} == {(4, 0, 0, 0, 1.0)} and report.count() == 150
+
+
 def test_crowded_tiles_are_counted_by_several_tasks(spark, monkeypatch):
     from pyspark.sql import functions as F
 
